@@ -26,7 +26,7 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_report(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                   database: str | None = None) -> DataFrame:
+                   tables_dir: str | None = None, database: str | None = None) -> DataFrame:
     """The whole reporting job.
 
     1. read the four inputs with declared schemas and type dates leniently;
@@ -41,7 +41,8 @@ def curated_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     t = read_tables(spark, data_dir, *REPORT_INPUTS)
     quality.require_no_violations(quality.input_violations(
         t["customers"], t["campaigns"], t["campaign_events"], t["campaign_transactions"]))
-    return publish_report(spark, t, output_dir or work_dir(spark, "curated_report"), database)
+    return publish_report(spark, t, output_dir or work_dir(spark, "curated_report"),
+                          tables_dir or work_dir(spark, "tables"), database)
 
 
 def typed_inputs(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -55,11 +56,15 @@ def typed_inputs(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def publish_report(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str,
-                   database: str | None = None) -> DataFrame:
-    """Save inputs as tables, publish the view and export the rounded report."""
+                   tables_dir: str, database: str | None = None) -> DataFrame:
+    """Save inputs as tables, publish the view and export the rounded report.
+
+    The inputs become catalog tables stored under ``tables_dir`` (replacing
+    earlier versions), and the report is computed from those saved tables.
+    """
     prefix = f"{database}." if database else ""
     for name, df in typed_inputs(tables).items():
-        save_table(df, prefix + name)
+        save_table(df, prefix + name, f"{tables_dir}/{name}")
     saved = {n: spark.table(prefix + n) for n in tables}
     perf = perf_ops.campaign_performance(saved["campaigns"], saved["campaign_events"],
                                          saved["campaign_transactions"], plan_typed=True)

@@ -1,0 +1,108 @@
+"""An incrementally merged transaction table keyed by transaction id.
+
+Spark has no ``MERGE`` for plain Parquet, so the store keeps, per id, the
+commutative version state of ``operators.cleaning.version_state`` (latest
+export time and the extreme rows at it), hash-bucketed by id:
+
+* ``<root>/data/v=<n>/bucket=<b>``  state rows written by merge number n;
+* ``<root>/manifest/v=<n>``          one row per bucket: where its current
+  state lives, plus the last applied batch id.
+
+A merge reads only the buckets the batch touches, merges, writes them as a
+new version and then writes the new manifest.  Until the manifest is
+written, readers and a restarted job see the previous version, so a crash
+mid-merge loses nothing; a re-run of the same batch writes the same state
+(max/min merges are idempotent).  Batches may arrive in any order or split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from campaignlens.operators import cleaning as C
+from campaignlens.schemas import CAMPAIGN_TRANSACTIONS
+from campaignlens.session import checkpoint_root
+
+DEFAULT_BUCKETS = 64
+
+
+class TransactionStore:
+    """Latest export per transaction id on shared storage."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+
+    # -- manifest -------------------------------------------------------------------
+    def _manifest(self) -> tuple[int, int | None, dict[int, str]]:
+        """(version, last batch id, bucket -> path) of the latest manifest."""
+        try:
+            m = self.spark.read.parquet(f"{self.root}/manifest")
+        except Exception:  # no manifest written yet: an empty store
+            return 0, None, {}
+        latest = m.agg(F.max("v")).first()[0]
+        if latest is None:
+            return 0, None, {}
+        rows = m.where(F.col("v") == latest).collect()  # one row per bucket: bounded
+        batch = max((r["batch_id"] for r in rows if r["batch_id"] is not None), default=None)
+        return int(latest), batch, {int(r["bucket"]): r["path"] for r in rows if r["path"]}
+
+    def last_batch_id(self) -> int | None:
+        return self._manifest()[1]
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(C.VERSION_KEY), F.lit(self.buckets)).cast("int"))
+
+    def state(self, buckets: list[int] | None = None) -> DataFrame | None:
+        _, _, paths = self._manifest()
+        chosen = [p for b, p in paths.items() if buckets is None or b in buckets]
+        if not chosen:
+            return None
+        # Each path is a bucket folder of its own, so no partition column is inferred.
+        return self.spark.read.parquet(*chosen)
+
+    # -- merge ----------------------------------------------------------------------
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> tuple[DataFrame | None, DataFrame]:
+        """Merge exported rows; returns (previous state, new state) of the touched ids.
+
+        With a ``batch_id`` at or below the last applied one the batch is
+        skipped (it was applied before a restart) and (None, empty) returned.
+        """
+        version, last_batch, paths = self._manifest()
+        if batch_id is not None and last_batch is not None and batch_id <= last_batch:
+            return None, self.spark.createDataFrame([], C.version_state(batch).schema)
+        incoming = self._bucket(C.version_state(batch.select(*CAMPAIGN_TRANSACTIONS.fieldNames())))
+        checkpoint_root(self.spark)
+        incoming = incoming.checkpoint(eager=True)
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # at most `buckets`
+        previous = self.state([b for b in touched if b in paths])
+        merged = incoming.drop("bucket") if previous is None else \
+            C.merge_version_states(previous, incoming.drop("bucket"))
+        new_version = version + 1
+        out = f"{self.root}/data/v={new_version}"
+        self._bucket(merged).write.mode("overwrite").partitionBy("bucket").parquet(out)
+        new_paths = dict(paths)
+        for b in touched:
+            new_paths[b] = f"{out}/bucket={b}"
+        rows = [(b, p, batch_id) for b, p in sorted(new_paths.items())]
+        (self.spark.createDataFrame(rows, "bucket int, path string, batch_id long")
+             .write.mode("overwrite").parquet(f"{self.root}/manifest/v={new_version}"))
+        touched_ids = incoming.select(C.VERSION_KEY)
+        before = None if previous is None else previous.join(touched_ids, C.VERSION_KEY, "left_semi")
+        after = self.spark.read.parquet(out).drop("bucket").join(touched_ids, C.VERSION_KEY, "left_semi")
+        return before, after
+
+    # -- reads ------------------------------------------------------------------------
+    def current(self) -> DataFrame:
+        """One row per transaction id: its latest export (conflicting ids left out)."""
+        st = self.state()
+        if st is None:
+            return self.spark.createDataFrame([], CAMPAIGN_TRANSACTIONS)
+        return C.current_versions(st)[0].select(*CAMPAIGN_TRANSACTIONS.fieldNames())
+
+    def conflicts(self) -> DataFrame:
+        """State rows of ids whose latest exports conflict (the quarantine)."""
+        st = self.state()
+        if st is None:
+            return self.spark.createDataFrame([], "transaction_id string")
+        return C.current_versions(st)[1]
