@@ -58,6 +58,13 @@ def conversion_propensity(events: DataFrame, campaigns: DataFrame, customers: Da
 
     Training uses labelled rows outside the holdout; every row is scored.
     """
+    return scored_rows(events, campaigns, customers, prior).select(
+        "campaign_id", "customer_id", "score", "holdout")
+
+
+def scored_rows(events: DataFrame, campaigns: DataFrame, customers: DataFrame,
+                prior: float = PRIOR_WEIGHT) -> DataFrame:
+    """Every funnel row with its features, label, holdout flag and score."""
     rows = conversion_features(events, campaigns, customers).withColumn("holdout", holdout_flag())
     train = rows.where(~F.col("holdout") & F.col("converted").isNotNull())
     overall, pairs, cells = fit_conversion_rates(train, prior)
@@ -79,8 +86,7 @@ def conversion_propensity(events: DataFrame, campaigns: DataFrame, customers: Da
     p1 = shrink("_c1", "_n1", F.lit(base))
     p2 = shrink("_c2", "_n2", p1)
     p3 = shrink("_c3", "_n3", p2)
-    return scored.select("campaign_id", "customer_id",
-                         F.least(F.greatest(p3, F.lit(0.0)), F.lit(1.0)).alias("score"), "holdout")
+    return scored.select(*rows.columns, F.least(F.greatest(p3, F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
 # --- multi-touch attribution ----------------------------------------------------------
