@@ -92,7 +92,7 @@ def transaction_reasons(transactions: DataFrame, campaigns: DataFrame,
     """Every transaction row with ``reason``: the first failed check, NULL if clean.
 
     Checks in order: bad_date, bad_status, missing_amount, unknown_campaign,
-    unknown_customer.  The reference checks are left joins against the
+    unknown_customer.  The id checks are left joins against the
     distinct parent ids, so repeated parent rows never multiply rows.
     """
     camp_ids = campaigns.select(F.col("campaign_id").alias("_camp")).where(F.col("_camp").isNotNull()).distinct()
