@@ -15,22 +15,27 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.dates import iso_date, strip_text
 from campaignlens.functions.names import CHANNELS, SEGMENTS, canonical
+from campaignlens.session import materialize as stage
 
 
 def _row(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
     return F.struct(*[F.col(c) for c in df.columns if c not in exclude])
 
 
-def collapse_by_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def collapse_by_key(df: DataFrame, keys: Sequence[str],
+                    materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split into (one row per key whose rows are all equal, conflicting keys).
 
     Equal repeats collapse to one row; keys whose rows differ in any column
     are returned separately (one row per key, with ``rows``) so their rows
-    can be quarantined.  NULLs compare equal.
+    can be quarantined.  NULLs compare equal.  With ``materialize`` the
+    per-key reduction is written once, so both results reuse it.
     """
     keys = list(keys)
     agg = df.groupBy(*keys).agg(F.min(_row(df)).alias("_lo"), F.max(_row(df)).alias("_hi"),
                                 F.count(F.lit(1)).alias("rows"))
+    if materialize:
+        agg = stage(agg, "collapse")
     same = F.col("_lo").eqNullSafe(F.col("_hi"))
     kept = agg.where(same).select("_lo.*")
     conflicts = agg.where(~same).select(*keys, "rows")

@@ -10,7 +10,7 @@ from campaignlens.operators import cleaning as C
 from campaignlens.operators import revisions as R
 from campaignlens.plans.reporting import publish_report, typed_inputs
 from campaignlens.schemas import CAMPAIGN_EVENTS, REPORT_INPUTS
-from campaignlens.session import work_dir
+from campaignlens.session import materialize, work_dir
 from campaignlens.sources.files import read_jsonl, save_table, write_jsonl, write_parquet
 from campaignlens.sources.tables import read_table, read_tables
 
@@ -129,9 +129,9 @@ def clean_report_inputs(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFra
         removed.append(rows.select(F.lit(name).alias("table_name"),
                                    F.to_json(F.struct(*rows.columns)).alias("row")))
 
-    cust, cust_conf = C.collapse_by_key(tables["customers"], ["customer_id"])
+    cust, cust_conf = C.collapse_by_key(tables["customers"], ["customer_id"], materialize=True)
     quarantine("customers", C.rows_of_keys(tables["customers"], cust_conf, ["customer_id"]))
-    camp, camp_conf = C.collapse_by_key(tables["campaigns"], ["campaign_id"])
+    camp, camp_conf = C.collapse_by_key(tables["campaigns"], ["campaign_id"], materialize=True)
     quarantine("campaigns", C.rows_of_keys(tables["campaigns"], camp_conf, ["campaign_id"]))
 
     ev = tables["campaign_events"]
@@ -142,11 +142,11 @@ def clean_report_inputs(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFra
     ok = F.col("_cust_ok").isNotNull() & F.col("_camp_ok").isNotNull()
     quarantine("campaign_events", flagged.where(~ok).select(*ev.columns))
     known_ok = flagged.where(ok).select(*ev.columns)
-    ev_keep, ev_conf = C.collapse_by_key(known_ok, ["campaign_id", "customer_id"])
+    ev_keep, ev_conf = C.collapse_by_key(known_ok, ["campaign_id", "customer_id"], materialize=True)
     quarantine("campaign_events", C.rows_of_keys(known_ok, ev_conf, ["campaign_id", "customer_id"]))
 
     tx = tables["campaign_transactions"]
-    state = C.version_state(tx)
+    state = materialize(C.version_state(tx), "versions")
     tx_keep, _ = C.current_versions(state)
     tx_keep = tx_keep.select(*tx.columns)
     verdict = state.select("transaction_id", F.col("hi.row").alias("_cur"),

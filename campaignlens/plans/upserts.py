@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.operators import cleaning as C
 from campaignlens.schemas import CAMPAIGN_TRANSACTIONS
-from campaignlens.session import checkpoint_root
+from campaignlens.session import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -72,8 +72,7 @@ class TransactionStore:
         if batch_id is not None and last_batch is not None and batch_id <= last_batch:
             return None, self.spark.createDataFrame([], C.version_state(batch).schema)
         incoming = self._bucket(C.version_state(batch.select(*CAMPAIGN_TRANSACTIONS.fieldNames())))
-        checkpoint_root(self.spark)
-        incoming = incoming.checkpoint(eager=True)
+        incoming = materialize(incoming, "upsert-batch")
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # at most `buckets`
         previous = self.state([b for b in touched if b in paths])
         merged = incoming.drop("bucket") if previous is None else \

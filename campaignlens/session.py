@@ -71,3 +71,17 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan a
+    single time (a checkpoint evaluates it once to count and again to save)
+    and keeps the data columnar for the readers that follow.  Every call
+    gets its own folder.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "staging", label, fresh=True)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
