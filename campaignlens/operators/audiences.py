@@ -82,3 +82,11 @@ def build_audiences(customers: DataFrame, campaigns: DataFrame, cap: int = AUDIE
         _draw_positions(cap), schema="campaign_id string, set_id string, position long")
     return (draws.join(positioned, ["set_id", "position"])
                  .select("campaign_id", "customer_id", F.lit(True).alias("sent")))
+
+
+def union_audiences(*audiences: DataFrame) -> DataFrame:
+    """Stack send lists built in separate batches, by column name, keeping repeats."""
+    out = audiences[0]
+    for a in audiences[1:]:
+        out = out.unionByName(a)
+    return out
