@@ -22,13 +22,20 @@ row order.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.operators.sequence import sequence_numbers
 
+# The functions run on executors inside mapInPandas; shipping this module's
+# code with them means executors need no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 AUDIENCE_CAP = 120
 AUDIENCE_SEED = 42
 
