@@ -222,3 +222,26 @@ def test_heavy_buyers_on_a_skewed_table(spark):
     df = spark.createDataFrame(rows, "customer_id string, n long").repartition(9)
     got = X.approx_heavy_buyers(df).collect()
     assert [r.customer_id for r in got] == ["hot"] and abs(got[0].share_estimate - 1 / 3) < 1e-9
+
+
+def test_quarantine_stream_lands_each_row_once_across_restarts(spark, data_dir, out_dir):
+    import pyarrow as pa
+    folder = f"{data_dir}/odd"
+    src, state = f"{out_dir}/src", f"{out_dir}/state"
+    os.makedirs(src)
+    tx = pdf(folder, "campaign_transactions").sort_values("exported_at")
+    parts = [tx.iloc[k * len(tx) // 3:(k + 1) * len(tx) // 3] for k in range(3)]
+    plan, cust = read_table(spark, folder, "campaigns"), read_table(spark, folder, "customers")
+
+    def run():
+        stream = streams.jobs.read_stream(spark, src, "campaign_transactions", max_files_per_trigger=1)
+        return streams.jobs.transaction_quarantine(stream, plan, cust, state)
+
+    pq.write_table(pa.Table.from_pandas(parts[0], preserve_index=False), f"{src}/p0.parquet")
+    assert run().count() == len(parts[0])
+    for k in (1, 2):
+        pq.write_table(pa.Table.from_pandas(parts[k], preserve_index=False), f"{src}/p{k}.parquet")
+    streamed = run()
+    batch = cleaning.transaction_reasons(read_table(spark, folder, "campaign_transactions"), plan, cust)
+    assert streamed.count() == len(tx)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
