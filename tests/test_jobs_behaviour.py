@@ -1,6 +1,7 @@
 """Behaviour of jobs without a fixed SQL answer: gates that raise, pricing,
 numbering, audiences, approximations, models, upserts and stream restarts.
 Checked against brute-force computations, exact round trips or stated laws.
+Hand-written rows (ids such as C1, K1, O1 and their amounts) are made up for the tests.
 """
 
 from __future__ import annotations
