@@ -18,15 +18,15 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents labelled as good text without toxic passages."""
-    good = read(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return read(spark, data_dir, "documents").join(good, "doc_id", "left_semi")
+    """Ids of documents labelled as good text without toxic passages."""
+    return read(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document, against references from labelled good documents."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    references = quality.fit_references(good_documents(spark, data_dir))
+    references = quality.fit_references(
+        read(spark, data_dir, "documents"), good_documents(spark, data_dir))
     return quality.measure_quality(documents, references).drop("text")
 
 
