@@ -6,9 +6,12 @@ table: small result columns and digests instead of the texts themselves.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlens.llm import byte_pair
 from campaignlens.llm import line_dedup as lines
 from campaignlens.llm import quality_rules as quality
 
@@ -35,3 +38,17 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     return lines.drop_shared_lines(documents).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the text decoded from them.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``; the default is the folder named by TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = byte_pair.Vocabulary.read(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    encoded = byte_pair.encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    tokens = encoded.select("doc_id", "ids")
+    return byte_pair.decode_ids(tokens, vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
