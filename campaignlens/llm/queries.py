@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.llm import byte_pair
+from campaignlens.llm import language_id as language_models
 from campaignlens.llm import line_dedup as lines
+from campaignlens.llm import page_text
 from campaignlens.llm import quality_rules as quality
 
 
@@ -52,3 +54,22 @@ def byte_pair_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return byte_pair.decode_ids(tokens, vocabulary).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document.
+
+    A third of the documents, chosen by a checksum of the id, is held out: the models never see it.
+    """
+    documents = read(spark, data_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    identifier = language_models.fit_languages(documents.where("not held_out"))
+    return language_models.identify_languages(documents.select("doc_id", "held_out", "text"), identifier).select(
+        "doc_id", "held_out", "lang_pred", "score", "unlike")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_main_text(pages).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
