@@ -16,6 +16,7 @@ from campaignlens.llm import language_id as language_models
 from campaignlens.llm import line_dedup as lines
 from campaignlens.llm import page_text
 from campaignlens.llm import quality_rules as quality
+from campaignlens.llm import shingle_join
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -73,3 +74,8 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
     return page_text.extract_main_text(pages).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set size and component of every document, linked at 80 percent of common five-word shingles."""
+    return shingle_join.near_duplicates(read(spark, data_dir, "documents").select("doc_id", "text"))
