@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.llm.components import connected_components
@@ -108,20 +108,18 @@ def prefix_size(n: int, percent: int, shared: int) -> int:
     return min(n, n + (-percent * n) // 100 + shared)
 
 
-def light_limit(loads: np.ndarray, percent: int) -> int:
+def light_limit(loads: np.ndarray, percent: int, check_cost: int = 8) -> int:
     """Largest set size for which listing pairs of shingles costs no more than listing single ones.
 
-    A single shingle also costs the texts it meets by chance, on average the
-    load that buckets have beyond a Poisson distribution's, per shingle.
+    A listed key costs 1.  A single shingle also leads to a comparison with a
+    text met by chance, at ``check_cost``, as often as shingles are common: by
+    the share of the corpus in buckets loaded above the median.
     """
-    mean = loads.mean()
-    met = max(0.0, (loads.var() - mean) / mean) if mean else 0.0
-    limit = 0
-    for n in range(1, 1000):
-        pairs, single = prefix_size(n, percent, 2), prefix_size(n, percent, 1)
-        if pairs * (pairs - 1) / 2 <= single * (1 + met):
-            limit = n
-    return limit
+    total = loads.sum()
+    common = np.maximum(loads - np.median(loads), 0).sum() / total if total else 0.0
+    sizes = [n for n in range(1, 1000) if prefix_size(n, percent, 2) * (prefix_size(n, percent, 2) - 1) / 2
+             <= prefix_size(n, percent, 1) * (1 + check_cost * common)]
+    return max(sizes, default=1)
 
 
 def set_keys(shingles: np.ndarray, loads: np.ndarray, percent: int, light: int) -> np.ndarray:
@@ -150,18 +148,16 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
 
 
 def filed_sets(documents: DataFrame, width: int, percent: int, loads: np.ndarray, light: int) -> DataFrame:
-    """Per document its set size, a 128-bit digest of the set and its keys."""
-    small = np.minimum(loads, 2**31 - 1).astype(np.int32)
-
+    """Per document its set size, a 64-bit digest of the set (``text_id``) and its keys."""
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
-        digests = [[int(mixed(s * m).sum().view(np.int64)) for s in sets] for m in (MIX, SALT)]
-        keys = [set_keys(s, small, percent, light).view(np.int64) for s in sets]
+        digests = [int(mixed(mixed(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets]
+        keys = [set_keys(s, loads, percent, light).view(np.int64) for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(d, pa.int64()) for d in digests),
-             pa.array(keys, pa.list_(pa.int64()))], ["node", "n", "d1", "d2", "keys"])
+            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()),
+             pa.array(keys, pa.list_(pa.int64()))], ["node", "n", "text_id", "keys"])
 
-    return per_task(documents.select("node", "text"), "node long, n long, d1 long, d2 long, keys array<long>", make)
+    return per_task(documents.select("node", "text"), "node long, n long, text_id long, keys array<long>", make)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,22 +173,25 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub
 
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Texts
     without a word link with nothing, shorter ones than ``width`` words only
-    with equal ones.  Rows that repeat a ``doc_id`` are one node.  Rows with a
+    with equal ones.  Each row is a document, also when ids repeat.  Rows with a
     NULL ``doc_id`` come back without a component.  An empty table gives an
     empty result.
     """
-    nodes = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-    loads = bucket_loads(nodes, width)
-    filed = materialize(filed_sets(nodes, width, percent, loads, light_limit(loads, percent)), "shingle-keys")
-    named = filed.where("node is not null and n > 0")
-    copies = materialize(named.groupBy("d1", "d2", "n").agg(F.min("node").alias("first"), F.count("*").alias("rows")),
-                         "copies")
-    firsts = copies.select(F.col("first").alias("node")).distinct()
-    posted = (named.join(firsts, "node", "left_semi").select("node", "n", F.explode("keys").alias("key")))
-    alone = posted.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    shared = materialize(posted.join(alone.select("key"), "key", "left_semi").distinct(), "shared-keys")
+    rows = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    loads = bucket_loads(rows, width)
+    filed = materialize(filed_sets(rows, width, percent, loads, light_limit(loads, percent)), "shingle-keys")
+    # Texts with equal sets share an id, so copies never meet as different texts.
+    texts = materialize(filed.where("node is not null and n > 0").groupBy("text_id").agg(
+        F.min("node").alias("first")), "texts")
+    on_key = Window.partitionBy("key")
+    shared = materialize(
+        filed.where("node is not null").select(F.col("text_id").alias("node"), "n", F.explode("keys").alias("key"))
+        .withColumns({"low": F.min("node").over(on_key), "high": F.max("node").over(on_key)})
+        .where("low != high").select("key", "node", "n").distinct(), "shared-keys")
     wanted = materialize(shared.select("node").distinct(), "candidates")
-    sets = materialize(shingle_sets(nodes.join(wanted, "node", "left_semi"), width).dropDuplicates(["node"]), "sets")
+    chosen = materialize(wanted.join(texts.withColumnRenamed("text_id", "node"), "node"), "chosen")
+    tagged = rows.withColumnRenamed("node", "first").join(chosen, "first").select("node", "text")
+    sets = materialize(shingle_sets(tagged, width).dropDuplicates(["node"]), "sets")
 
     found, tested = [], None
     labels = wanted.select("node", F.col("node").alias("component"))
@@ -223,11 +222,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub
             joined = joined.union(more)
         grouped = materialize(connected_components(joined), "components")
         labels = wanted.join(grouped, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    # Copies take the component of their first text.
-    known = copies.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
-        "d1", "d2", F.col("n").alias("size"), F.coalesce("component", "first").alias("component"))
-    known = materialize(known, "text-components")
-    named = filed.select("node", "n", "d1", "d2", F.when(F.col("n") > 0, F.col("n")).alias("size"))
-    return named.join(known, ["d1", "d2", "size"], "left").select(
-        F.col("node").alias("doc_id"), F.col("n").alias("n_shingles"),
-        F.when(F.col("node").isNotNull(), F.coalesce("component", "node")).alias("component_id"))
+    joined = texts.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
+        "component", F.coalesce("component", "text_id"))
+    smallest = materialize(joined.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
+    known = materialize(joined.join(smallest, "component").select("text_id", "component_id"), "text-components")
+    return (filed.select("node", "n", F.when(F.col("n") > 0, F.col("text_id")).alias("text_id"))
+            .join(known, "text_id", "left").select(
+                F.col("node").alias("doc_id"), F.col("n").alias("n_shingles"),
+                F.when(F.col("node").isNotNull(), F.coalesce("component_id", "node")).alias("component_id")))
