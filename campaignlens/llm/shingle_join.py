@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.llm.components import connected_components
+from campaignlens.llm.staging import staged
 from campaignlens.session import materialize
 
 # Executors get these functions by value, so they need no package path.
@@ -138,23 +139,29 @@ def set_keys(shingles: np.ndarray, loads: np.ndarray, percent: int, light: int)
     return np.concatenate(keys)
 
 
-def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
-    """Columns ``node`` and ``shingles`` for documents with ``node`` and ``text``."""
+def digest(shingles: np.ndarray) -> int:
+    """One 64-bit number for a whole set."""
+    return int(mixed(mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Columns ``node`` and ``shingles`` for rows of ``node`` and ``text`` whose set has the digest ``node``."""
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sets = [shingle_set(t.as_py(), width).view(np.int64) for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+        sets = {node.as_py(): shingle_set(text.as_py(), width) for node, text in zip(*batch.columns)}
+        sets = {node: shingles.view(np.int64) for node, shingles in sets.items() if digest(shingles) == node}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.list_(pa.int64()))], ["node", "shingles"])
 
-    return per_task(documents.select("node", "text"), "node long, shingles array<long>", make)
+    return per_task(texts.select("node", "text"), "node long, shingles array<long>", make)
 
 
 def filed_sets(documents: DataFrame, width: int, percent: int, loads: np.ndarray, light: int) -> DataFrame:
     """Per document its set size, a 64-bit digest of the set (``text_id``) and its keys."""
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
-        digests = [int(mixed(mixed(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets]
         keys = [set_keys(s, loads, percent, light).view(np.int64) for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()),
+            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(list(map(digest, sets)), pa.int64()),
              pa.array(keys, pa.list_(pa.int64()))], ["node", "n", "text_id", "keys"])
 
     return per_task(documents.select("node", "text"), "node long, n long, text_id long, keys array<long>", make)
@@ -162,13 +169,14 @@ def filed_sets(documents: DataFrame, width: int, percent: int, loads: np.ndarray
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose sets are similar enough."""
-    left, right = sets.toDF("a", "sa"), sets.toDF("b", "sb")
+    left = sets.join(pairs.select(F.col("a").alias("node")).distinct(), "node", "left_semi").toDF("a", "sa")
+    right = sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi").toDF("b", "sb")
     shared = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(left, "a").join(right, "b").withColumn("shared", shared)
-            .where(100 * F.col("shared") >= percent * (F.size("sa") + F.size("sb") - F.col("shared"))).select("a", "b"))
+            .where(100 * F.col("shared") >= percent * (F.size("sa") + F.size("sb") - F.col("shared"))).select("a", "b").distinct())
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub_rounds: int = 3) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub_rounds: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document (``doc_id`` integer, ``text``).
 
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Texts
@@ -184,14 +192,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub
     texts = materialize(filed.where("node is not null and n > 0").groupBy("text_id").agg(
         F.min("node").alias("first")), "texts")
     on_key = Window.partitionBy("key")
-    shared = materialize(
+    shared = staged(
         filed.where("node is not null").select(F.col("text_id").alias("node"), "n", F.explode("keys").alias("key"))
         .withColumns({"low": F.min("node").over(on_key), "high": F.max("node").over(on_key)})
         .where("low != high").select("key", "node", "n").distinct(), "shared-keys")
+    # Only texts of like size can be similar, and the likeliest partner under a key is next to it by size.
+    by_size = Window.partitionBy("key").orderBy("n", "node")
+    shared = materialize(
+        shared.withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
+        .where(f"100 * less >= {percent} * n or 100 * n >= {percent} * more").select("key", "node", "n"), "like-sized")
     wanted = materialize(shared.select("node").distinct(), "candidates")
     chosen = materialize(wanted.join(texts.withColumnRenamed("text_id", "node"), "node"), "chosen")
     tagged = rows.withColumnRenamed("node", "first").join(chosen, "first").select("node", "text")
-    sets = materialize(shingle_sets(tagged, width).dropDuplicates(["node"]), "sets")
+    sets = staged(shingle_sets(tagged, width), "sets")
 
     found, tested = [], None
     labels = wanted.select("node", F.col("node").alias("component"))
