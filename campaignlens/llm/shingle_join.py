@@ -145,14 +145,19 @@ def digest(shingles: np.ndarray) -> int:
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """Columns ``node`` and ``shingles`` for rows of ``node`` and ``text`` whose set has the digest ``node``."""
+    """The sets of rows (``node``, ``text``) whose set has the digest ``node``.
+
+    ``shingles`` is the whole set, ``part`` the quarter of it that ends in two zero bits.
+    """
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sets = {node.as_py(): shingle_set(text.as_py(), width) for node, text in zip(*batch.columns)}
         sets = {node: shingles.view(np.int64) for node, shingles in sets.items() if digest(shingles) == node}
+        columns = [list(sets.values()), [s[s & 3 == 0] for s in sets.values()]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.list_(pa.int64()))], ["node", "shingles"])
+            [pa.array(list(sets), pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in columns)],
+            ["node", "shingles", "part"])
 
-    return per_task(texts.select("node", "text"), "node long, shingles array<long>", make)
+    return per_task(texts.select("node", "text"), "node long, shingles array<long>, part array<long>", make)
 
 
 def filed_sets(documents: DataFrame, width: int, percent: int, loads: np.ndarray, light: int) -> DataFrame:
@@ -167,13 +172,27 @@ def filed_sets(documents: DataFrame, width: int, percent: int, loads: np.ndarray
     return per_task(documents.select("node", "text"), "node long, n long, text_id long, keys array<long>", make)
 
 
+def with_sets(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The pairs with ``column`` of both sets, as ``sa`` and ``sb``."""
+    for end, name in (("a", "sa"), ("b", "sb")):
+        used = pairs.select(F.col(end).alias("node")).distinct()
+        pairs = pairs.join(sets.select("node", column).join(used, "node", "left_semi").toDF(end, name), end)
+    return pairs
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose sets are similar enough."""
-    left = sets.join(pairs.select(F.col("a").alias("node")).distinct(), "node", "left_semi").toDF("a", "sa")
-    right = sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi").toDF("b", "sb")
+    """Those of the pairs (``a``, ``b``, sizes ``na``, ``nb``) whose sets are similar enough.
+
+    Similar sets differ in at most (100 - percent) / (100 + percent) of their
+    sizes' sum.  Most chance meetings break that limit in a quarter of the
+    shingles already, so whole sets are moved only for the few pairs left.
+    """
+    differing = F.size("sa") + F.size("sb") - 2 * F.size(F.array_intersect("sa", "sb"))
+    likely = staged(with_sets(pairs, sets, "part").where(
+        (100 + percent) * differing <= (100 - percent) * (F.col("na") + F.col("nb"))).select("a", "b"), "likely-pairs")
     shared = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b").withColumn("shared", shared)
-            .where(100 * F.col("shared") >= percent * (F.size("sa") + F.size("sb") - F.col("shared"))).select("a", "b").distinct())
+    return with_sets(likely, sets, "shingles").withColumn("shared", shared).where(
+        100 * F.col("shared") >= percent * (F.size("sa") + F.size("sb") - F.col("shared"))).select("a", "b").distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub_rounds: int = 2) -> DataFrame:
@@ -224,12 +243,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub
                 "key", F.col("node").alias("other"), F.col("component").alias("theirs"), F.col("n").alias("m"))
         pairs = (labelled.join(other, "key").where("component != theirs")
                  .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"),
+                         F.least("n", "m").alias("na"), F.greatest("n", "m").alias("nb")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
         tested = pairs if tested is None else tested.union(pairs)
-        found.append(materialize(similar_pairs(pairs, sets, percent), "links"))
+        found.append(staged(similar_pairs(pairs, sets, percent), "links"))
         joined = found[0]
         for more in found[1:]:
             joined = joined.union(more)
