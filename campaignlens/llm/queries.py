@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from campaignlens.llm import byte_pair
 from campaignlens.llm import language_id as language_models
 from campaignlens.llm import line_dedup as lines
+from campaignlens.llm import mixing
 from campaignlens.llm import page_text
 from campaignlens.llm import quality_rules as quality
 from campaignlens.llm import shingle_join
+from campaignlens.session import materialize
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -79,3 +81,24 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set size and component of every document, linked at 80 percent of common five-word shingles."""
     return shingle_join.near_duplicates(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+#: Target shares of the languages in a training mix.
+MIX = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language domain of the documents labelled as good text."""
+    return read(spark, data_dir, "documents").select("doc_id", F.col("lang").alias("domain")).join(
+        good_documents(spark, data_dir), "doc_id", "left_semi")
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domain posteriors and rate of every document, so that expected words match the target mix."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    domains = mixing.fit_domains(documents, labelled_domains(spark, data_dir))
+    measured = materialize(mixing.domain_posteriors(documents, domains).drop("text"), "posteriors")
+    steps = mixing.fit_rates(measured, domains.names, MIX)
+    return measured.select("doc_id", "n_words", *[F.get("posterior", F.lit(i)).alias(f"share_{name}")
+                                                  for i, name in enumerate(domains.names)],
+                           mixing.rate(F.col("posterior"), steps, 0.0).alias("rate"))

@@ -206,20 +206,23 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
     loads = bucket_loads(rows, width)
-    filed = materialize(filed_sets(rows, width, percent, loads, light_limit(loads, percent)), "shingle-keys")
+    light = light_limit(loads, percent)
+    filed = materialize(filed_sets(rows, width, percent, loads, light), "shingle-keys")
     # Texts with equal sets share an id, so copies never meet as different texts.
     texts = materialize(filed.where("node is not null and n > 0").groupBy("text_id").agg(
         F.min("node").alias("first")), "texts")
     on_key = Window.partitionBy("key")
     shared = staged(
-        filed.where("node is not null").select(F.col("text_id").alias("node"), "n", F.explode("keys").alias("key"))
+        filed.where("node is not null").select(F.col("text_id").alias("node"), "n", F.posexplode("keys").alias("at", "key"))
         .withColumns({"low": F.min("node").over(on_key), "high": F.max("node").over(on_key)})
-        .where("low != high").select("key", "node", "n").distinct(), "shared-keys")
+        .where("low != high")
+        # The first common shingle of two sets leaves them at most this many to share.
+        .selectExpr("key", "node", "n", f"if(n > {light}, n - at, n) as rest").distinct(), "shared-keys")
     # Only texts of like size can be similar, and the likeliest partner under a key is next to it by size.
     by_size = Window.partitionBy("key").orderBy("n", "node")
     shared = materialize(
         shared.withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
-        .where(f"100 * less >= {percent} * n or 100 * n >= {percent} * more").select("key", "node", "n"), "like-sized")
+        .where(f"100 * less >= {percent} * n or 100 * n >= {percent} * more").select("key", "node", "n", "rest"), "like-sized")
     wanted = materialize(shared.select("node").distinct(), "candidates")
     chosen = materialize(wanted.join(texts.withColumnRenamed("text_id", "node"), "node"), "chosen")
     tagged = rows.withColumnRenamed("node", "first").join(chosen, "first").select("node", "text")
@@ -231,18 +234,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub
         labelled = materialize(shared.join(labels, "node"), "labelled")
         spread = materialize(labelled.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component", "n")).alias("hub")).where("low != high"),
+            F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component", "n", "rest")).alias("hub")).where("low != high"),
             "open-keys")
         if spread.isEmpty():
             break
         if turn < hub_rounds:
             other = spread.select("key", F.col("hub.node").alias("other"), F.col("hub.component").alias("theirs"),
-                                  F.col("hub.n").alias("m"))
+                                  F.col("hub.n").alias("m"), F.col("hub.rest").alias("left"))
         else:
             other = labelled.join(spread.select("key"), "key", "left_semi").select(
-                "key", F.col("node").alias("other"), F.col("component").alias("theirs"), F.col("n").alias("m"))
+                "key", F.col("node").alias("other"), F.col("component").alias("theirs"), F.col("n").alias("m"),
+                F.col("rest").alias("left"))
         pairs = (labelled.join(other, "key").where("component != theirs")
-                 .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
+                 .where(f"{100 + percent} * least(rest, left) >= {percent} * (n + m)")
                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"),
                          F.least("n", "m").alias("na"), F.greatest("n", "m").alias("nb")).distinct())
         if tested is not None:
