@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm import byte_pair
 from campaignlens.llm import language_id as language_models
+from campaignlens.llm import license_scan as license_model
 from campaignlens.llm import line_dedup as lines
 from campaignlens.llm import mixing
 from campaignlens.llm import page_text
 from campaignlens.llm import quality_rules as quality
-from campaignlens.llm import shingle_join
+from campaignlens.llm import shingle_join, vector_join
 from campaignlens.session import materialize
 
 
@@ -102,3 +103,14 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("doc_id", "n_words", *[F.get("posterior", F.lit(i)).alias(f"share_{name}")
                                                   for i, name in enumerate(domains.names)],
                            mixing.rate(F.col("posterior"), steps, 0.0).alias("rate"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.9 or more."""
+    return vector_join.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families that every document names."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    return license_model.scan_licenses(documents, license_model.fit_licenses(documents)).drop("text")
