@@ -1,9 +1,8 @@
 """Approximate aggregates for very large fact tables.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-  per-group buffer is a fixed few kilobytes however many rows a group has;
-  groups whose estimate is small are recounted exactly, which touches only
-  the rows of those small groups;
+* distinct counts use HyperLogLog sketches, whose per-group buffer is at
+  most a few kilobytes however many rows a group has, and which are all but
+  exact for small groups;
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``),
   which returns actual input values with a bounded rank error;
 * heavy buyers come from the Misra-Gries frequent-items summary
@@ -19,21 +18,14 @@ from pyspark.sql import functions as F
 
 from campaignlens.operators.lookups import attach_attributes
 
-DISTINCT_RSD = 0.01        # relative standard deviation of the HLL++ estimate
-EXACT_BELOW = 1000         # groups estimated below this are recounted exactly
+DISTINCT_LOG_K = 14        # 2^14 registers a sketch: a relative standard error of about 0.65 %
 QUANTILE_ACCURACY = 1000   # rank error at most 1/accuracy of the group's rows
 
 
-def approx_distinct_by(df: DataFrame, group: str, value: str, rsd: float = DISTINCT_RSD,
-                       exact_below: int = EXACT_BELOW, name: str = "estimate") -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per ``group``; small groups exact."""
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(group)
-    key = df[group].eqNullSafe(small[group])
-    exact = (df.join(small, key, "left_semi")
-               .groupBy(group).agg(F.count_distinct(value).cast("double").alias("_exact")))
-    out = est.join(exact, est[group].eqNullSafe(exact[group]), "left")
-    return out.select(est[group].alias(group), F.coalesce("_exact", "_est").alias(name))
+def approx_distinct_by(df: DataFrame, group: str, value: str, name: str = "estimate") -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per ``group``, in one pass whatever a group's size."""
+    sketch = F.hll_sketch_agg(value, F.lit(DISTINCT_LOG_K))
+    return df.groupBy(group).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(name))
 
 
 def approx_distinct_purchasers(transactions: DataFrame) -> DataFrame:

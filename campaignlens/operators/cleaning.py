@@ -130,7 +130,8 @@ def version_state(rows: DataFrame, key: str = VERSION_KEY, time_col: str = VERSI
     their order, and re-merging a batch changes nothing.
     """
     row = _row(rows)
-    neg_time = -F.unix_micros(F.col(time_col).cast("timestamp"))
+    # An interval keeps wall-clock order in every session time zone; a cast to an instant does not.
+    neg_time = F.expr("timestamp_ntz'1970-01-01 00:00:00'").cast(rows.schema[time_col].dataType) - F.col(time_col)
     return rows.groupBy(key).agg(
         F.max(F.struct(F.col(time_col).alias("t"), row.alias("row"))).alias("hi"),
         F.min(F.struct(neg_time.alias("t"), row.alias("row"))).alias("lo"))
@@ -152,9 +153,3 @@ def current_versions(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     same = F.col("hi.row").eqNullSafe(F.col("lo.row"))
     return state.where(same).select("hi.row.*"), state.where(~same)
-
-
-def latest_versions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Latest export per transaction id, and the rows of conflicting ids."""
-    current, conflicts = current_versions(version_state(rows))
-    return current.select(*rows.columns), rows_of_keys(rows, conflicts, [VERSION_KEY])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.operators import cleaning as C
 from campaignlens.schemas import CAMPAIGN_TRANSACTIONS
-from campaignlens.session import materialize
+from campaignlens.session import materialize, read_if_written
 
 DEFAULT_BUCKETS = 64
 
@@ -36,9 +36,8 @@ class TransactionStore:
     # -- manifest -------------------------------------------------------------------
     def _manifest(self) -> tuple[int, int | None, dict[int, str]]:
         """(version, last batch id, bucket -> path) of the latest manifest."""
-        try:
-            m = self.spark.read.parquet(f"{self.root}/manifest")
-        except Exception:  # no manifest written yet: an empty store
+        m = read_if_written(self.spark, f"{self.root}/manifest")
+        if m is None:
             return 0, None, {}
         latest = m.agg(F.max("v")).first()[0]
         if latest is None:

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -73,6 +74,19 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+def read_if_written(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None if the path does not exist.
+
+    Any other failure is raised: a store that cannot be read is not an empty one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def materialize(df, label: str = "stage"):
     """Write ``df`` once as Parquet under the shared folder and read it back.
 

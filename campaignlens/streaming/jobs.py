@@ -24,6 +24,7 @@ from campaignlens.operators import revisions as R
 from campaignlens.operators.performance import campaign_funnel
 from campaignlens.plans.upserts import TransactionStore
 from campaignlens.schemas import TABLES
+from campaignlens.session import read_if_written
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -65,10 +66,8 @@ def replace_result(out: str) -> Callable[[DataFrame, int], None]:
 
 
 def _result(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out}/result")
-    except Exception:  # nothing arrived yet: an empty result
-        return spark.createDataFrame([], schema)
+    found = read_if_written(spark, f"{out}/result")
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 # --- funnel counts -------------------------------------------------------------------
@@ -143,10 +142,9 @@ def transaction_quarantine(transactions: DataFrame, campaigns: DataFrame, custom
     spark = transactions.sparkSession
     parts = []
     for outcome in ("clean", "quarantine"):
-        try:
-            parts.append(spark.read.parquet(f"{out}/{outcome}").drop("batch_id"))
-        except Exception:  # no batch routed rows to this table
-            continue
+        found = read_if_written(spark, f"{out}/{outcome}")
+        if found is not None:
+            parts.append(found.drop("batch_id"))
     if not parts:
         return spark.createDataFrame([], checked.schema)
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -215,11 +213,11 @@ def plan_revisions(revisions: DataFrame, campaigns: DataFrame, out: str) -> Data
 
     run(unknown, f"{out}/unknown", quarantine, mode="append")
     run(R.revision_state(known), out, sink, mode="complete")
-    try:
-        return spark.read.parquet(f"{out}/result")
-    except Exception:  # no revision arrived: the plan as it started
+    found = read_if_written(spark, f"{out}/result")
+    if found is None:  # no revision arrived: the plan as it started
         return R.apply_revision_state(campaigns, R.revision_state(revisions.sparkSession.createDataFrame(
             [], revisions.schema)))
+    return found
 
 
 # --- incremental campaign revenue (all rows count) ------------------------------------------
@@ -241,16 +239,12 @@ def revenue_incremental(transactions: DataFrame, out: str) -> DataFrame:
     pairs = {"transactions": "transaction_id", "purchasing_customers": "customer_id"}
 
     def seen(kind: str, before: int) -> DataFrame | None:
-        try:
-            df = spark.read.parquet(f"{out}/seen/{kind}")
-        except Exception:  # no earlier batch stored pairs
-            return None
-        return df.where(F.col("batch_id") < before).drop("batch_id")
+        df = read_if_written(spark, f"{out}/seen/{kind}")
+        return None if df is None else df.where(F.col("batch_id") < before).drop("batch_id")
 
     def previous_totals(before: int) -> DataFrame:
-        try:
-            v = spark.read.parquet(f"{out}/versions")
-        except Exception:  # first batch
+        v = read_if_written(spark, f"{out}/versions")
+        if v is None:  # first batch
             return spark.createDataFrame([], INCREMENTAL_SCHEMA)
         last = v.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
         if last is None:
@@ -280,12 +274,12 @@ def revenue_incremental(transactions: DataFrame, out: str) -> DataFrame:
         totals.write.mode("overwrite").parquet(f"{out}/versions/batch_id={batch_id}")
 
     run(transactions, out, sink, mode="append")
-    try:
-        v = spark.read.parquet(f"{out}/versions")
+    v = read_if_written(spark, f"{out}/versions")
+    if v is None:  # nothing arrived yet
+        res = spark.createDataFrame([], INCREMENTAL_SCHEMA)
+    else:
         last = v.agg(F.max("batch_id")).first()[0]
         res = v.where(F.col("batch_id") == last).drop("batch_id")
-    except Exception:  # nothing arrived yet
-        res = spark.createDataFrame([], INCREMENTAL_SCHEMA)
     return res.select("campaign_id", "transactions", "purchasing_customers",
                       (F.col("_units") / 100.0).alias("net_revenue"),
                       F.try_divide(F.col("_units").cast("double"), F.col("_amounts") * 100.0)

@@ -1,6 +1,7 @@
 """Campaign report semantics on small hand-made tables: the six-campaign case,
 empty campaigns, zero budgets, refunds, NULLs, rounding and the validation gate.
-All ids and amounts below are made up for the tests.
+The six campaigns are the report's golden case with known results; the other
+ids and amounts are made up for the tests.
 """
 
 from __future__ import annotations
