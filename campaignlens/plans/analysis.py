@@ -131,6 +131,11 @@ def price_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_conversions(*_t(spark, data_dir, "conversion_orders", "campaigns", "customers"))
 
 
+def price_conversions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced, dated and numbered transactions, with lookups first reduced to one row per id."""
+    return pricing.price_conversions_clean(*_t(spark, data_dir, "conversion_orders", "campaigns", "customers"))
+
+
 def reprice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported sales whose stored discount or net differs from the recomputed one."""
     return pricing.reprice_transactions(*_t(spark, data_dir, "campaign_transactions", "customers"))
