@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.dates import iso_date
+from campaignlens.functions.names import SEGMENTS, canonical
 from campaignlens.functions.ratios import safe_ratio
-from campaignlens.operators.lookups import attach_attributes
+from campaignlens.operators.lookups import attach_attributes, consistent_attributes
 
 # --- conversion propensity -------------------------------------------------------
 
@@ -141,24 +142,26 @@ def causal_campaign_impact(events: DataFrame, transactions: DataFrame, customers
     """Incremental revenue per campaign against segment-matched non-recipients.
 
     For each campaign, spend is measured over its run plus the attribution
-    window (start to end + ``window_days``) on every campaign.  Recipients'
-    mean spend is compared with the mean spend of customers of the same
-    segment who were not recipients; the difference times the number of
-    recipients is the revenue the campaign caused beyond what its recipients
-    would have spent anyway.
+    window (start to end + ``window_days``) on every campaign.  The mean spend
+    of recipients in the campaign's target segment is compared with the mean
+    spend of that segment's other customers; the difference times the number
+    of these recipients is the revenue the campaign caused beyond what they
+    would have spent anyway.  Recipients of other segments have no control
+    group and are left out.  Segments are compared by canonical name; of plan
+    rows that disagree, the alphabetically first segment counts.
 
     Segment-day spend totals and per-recipient spend are aggregated first,
     so the date-range step joins campaign windows with a (segment, day)
     table and with the campaign's own recipients only.
     """
-    seg = attach_attributes(customers.select("customer_id").distinct(), customers, "customer_id",
-                            ["customer_segment"]).where(F.col("customer_segment").isNotNull())
+    named = customers.withColumn("customer_segment", canonical("customer_segment", SEGMENTS))
+    seg = consistent_attributes(named, "customer_id", ["customer_segment"]).where(F.col("customer_segment").isNotNull())
     seg_sizes = seg.groupBy("customer_segment").agg(F.count(F.lit(1)).alias("_seg_size"))
     plan = (campaigns.where(F.col("campaign_id").isNotNull())
             .groupBy("campaign_id").agg(
                 F.min(iso_date("start_date")).alias("_start"),
                 F.max(F.date_add(iso_date("end_date"), window_days)).alias("_stop"),
-                F.first("target_segment", ignorenulls=True).alias("customer_segment"))
+                F.min(canonical("target_segment", SEGMENTS)).alias("customer_segment"))
             .where(F.col("_start").isNotNull() & F.col("_stop").isNotNull()))
     units = F.round(F.col("net_amount") * 100).cast("long")
     daily = (transactions.withColumn("_day", iso_date("transaction_date"))
@@ -173,23 +176,17 @@ def causal_campaign_impact(events: DataFrame, transactions: DataFrame, customers
                   .select("campaign_id", "customer_id").distinct()
                   .join(plan.select("campaign_id", "customer_segment"), "campaign_id"))
     in_segment = recipients.join(seg, ["customer_id", "customer_segment"], "left_semi")
-    rec_counts = in_segment.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_rec_in_seg"))
-    rec_all = recipients.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("recipients"))
-    rec_spend = (recipients.join(daily, "customer_id")
-                 .join(plan.select("campaign_id", "_start", "_stop"), "campaign_id")
-                 .where(F.col("_day").between(F.col("_start"), F.col("_stop")))
-                 .groupBy("campaign_id").agg(F.sum("_units").alias("_rec_units")))
+    rec_counts = in_segment.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("recipients"))
     rec_seg_spend = (in_segment.join(daily, "customer_id")
                      .join(plan.select("campaign_id", "_start", "_stop"), "campaign_id")
                      .where(F.col("_day").between(F.col("_start"), F.col("_stop")))
                      .groupBy("campaign_id").agg(F.sum("_units").alias("_rec_seg_units")))
     out = (plan.join(seg_sizes, "customer_segment", "left")
-               .join(rec_all, "campaign_id", "left").join(rec_counts, "campaign_id", "left")
-               .join(rec_spend, "campaign_id", "left").join(rec_seg_spend, "campaign_id", "left")
+               .join(rec_counts, "campaign_id", "left").join(rec_seg_spend, "campaign_id", "left")
                .join(seg_window, "campaign_id", "left"))
     recipients_n = F.coalesce("recipients", F.lit(0))
-    rec_mean = safe_ratio(F.coalesce("_rec_units", F.lit(0)) / 100.0, recipients_n)
-    control_n = F.coalesce("_seg_size", F.lit(0)) - F.coalesce("_rec_in_seg", F.lit(0))
+    rec_mean = safe_ratio(F.coalesce("_rec_seg_units", F.lit(0)) / 100.0, recipients_n)
+    control_n = F.coalesce("_seg_size", F.lit(0)) - recipients_n
     control_units = F.coalesce("_seg_units", F.lit(0)) - F.coalesce("_rec_seg_units", F.lit(0))
     control_mean = safe_ratio(control_units / 100.0, control_n)
     lift = rec_mean - control_mean

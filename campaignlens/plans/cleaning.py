@@ -86,11 +86,13 @@ def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
 
     See ``plans.upserts.TransactionStore`` for the incremental merge; this job
     merges the whole export as one batch into a fresh store and returns the
-    current rows.
+    current rows.  Ids whose latest exports differ are written to ``quarantine``.
     """
     from campaignlens.plans.upserts import TransactionStore
-    store = TransactionStore(spark, output_dir or work_dir(spark, "upsert_transactions", fresh=True))
+    out = output_dir or work_dir(spark, "upsert_transactions", fresh=True)
+    store = TransactionStore(spark, out)
     store.merge(read_table(spark, data_dir, "campaign_transactions"))
+    write_parquet(store.conflicts().select("transaction_id"), f"{out}/quarantine")
     return store.current()
 
 
