@@ -94,6 +94,12 @@ def test_shingle_join_is_exact(spark):
     assert shingle_join.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_chain_of_texts_beyond_the_reach_of_hubs_is_one_component(spark):
+    texts = [" ".join(f"w{i}" for i in range(4 * start, 4 * start + 100)) for start in range(40)]
+    found = shingle_join.near_duplicates(documents(spark, texts)).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
 def test_vector_join(spark):
     random = np.random.default_rng(3)
     vectors = [v.tolist() for v in random.standard_normal((40, 8))]
