@@ -22,7 +22,22 @@ def line_keys(text: Column) -> Column:
         key != "", F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b")))))
 
 
-def drop_shared_lines(documents: DataFrame, min_documents: int = 10) -> DataFrame:
+def without_spared(lost: DataFrame) -> DataFrame:
+    """Take the documents to leave whole out of ``lost`` (``doc``, ``content``, ``full``, ``at``, ``key``).
+
+    Those are documents that would lose every line, and, among documents that
+    would lose most of their lines, the first holder of each shared line.
+    """
+    grouped = materialize(lost.groupBy("doc", "content", "full").agg(
+        F.collect_list("at").alias("drop"), F.collect_set("key").alias("gone")), "lost-lines")
+    # Equal texts have the same content number, so copies are spared together.
+    first = (grouped.where(2 * F.size("drop") > F.col("full")).select("content", F.explode("gone").alias("key"))
+             .groupBy("key").agg(F.min("content").alias("content")).select("content").distinct())
+    return (grouped.where(F.size("drop") < F.col("full")).join(first, "content", "left_anti")
+            .select("doc", "drop"))
+
+
+def drop_shared_lines(documents: DataFrame, min_documents: int = 10, spare_copies: bool = False) -> DataFrame:
     """Replace ``text`` by its lines that fewer than ``min_documents`` documents hold.
 
     Lines are split at line feeds and compared after stripping ASCII white
@@ -33,17 +48,25 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10) -> DataFram
     Every row is a document of its own, so exact copies count too.  NULL text
     counts as empty: one blank line, kept as an empty text.  A text whose lines
     all go becomes empty.  An empty table gives an empty result.
+
+    With ``spare_copies`` copies are left for a later step to thin out: equal
+    texts count as one document, a document that would lose all its lines stays
+    whole, and so does one of several documents that have most lines in common.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     added = ["n_lines", "n_dropped"]
     own = [c for c in documents.columns if c.lower() not in ("text", *added)]
     id_column = F.col("doc_id") if "doc_id" in documents.columns else F.lit(None)
+    content = [F.xxhash64(text).alias("content")] if spare_copies else []
     keyed = materialize(documents.select(
-        row_key(id_column, F.col("text")).alias("doc"), line_keys(text).alias("keys")), "line-keys")
-    shared = (keyed.select(F.explode(F.array_distinct("keys")).alias("key")).where("key is not null")
+        row_key(id_column, F.col("text")).alias("doc"), *content, line_keys(text).alias("keys")), "line-keys")
+    counted = keyed.select("content", "keys").distinct() if spare_copies else keyed
+    shared = (counted.select(F.explode(F.array_distinct("keys")).alias("key")).where("key is not null")
               .groupBy("key").count().where(F.col("count") >= min_documents).select("key"))
-    dropped = (keyed.distinct().select("doc", F.posexplode("keys").alias("at", "key")).where("key is not null")
-               .join(shared, "key", "left_semi").groupBy("doc").agg(F.collect_list("at").alias("drop")))
+    about = ["content", F.size(F.filter("keys", lambda k: k.isNotNull())).alias("full")] if spare_copies else []
+    lost = (keyed.distinct().select("doc", *about, F.posexplode("keys").alias("at", "key")).where("key is not null")
+            .join(shared, "key", "left_semi"))
+    dropped = without_spared(lost) if spare_copies else lost.groupBy("doc").agg(F.collect_list("at").alias("drop"))
     doc, drop = unused_names(documents.columns, "doc", "drop")
     joined = (documents.select(*own, text.alias("text"), row_key(id_column, F.col("text")).alias(doc))
               .join(dropped.toDF(doc, drop), doc, "left"))

@@ -22,8 +22,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share; ``n_chars`` follows the text."""
-    cleaned = line_dedup.drop_shared_lines(docs)
+    """Drop lines that ten or more different texts share; ``n_chars`` follows the text.
+
+    Copies are no boilerplate: what they share stays in at least one of them, and the next stage thins them out.
+    """
+    cleaned = line_dedup.drop_shared_lines(docs, spare_copies=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
