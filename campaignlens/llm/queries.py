@@ -33,10 +33,10 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document, against references from labelled good documents."""
-    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
     references = quality.fit_references(
         read(spark, data_dir, "documents"), good_documents(spark, data_dir))
-    return quality.measure_quality(documents, references).drop("text")
+    return quality.measure_quality(documents, references).drop("text", "lang")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
