@@ -150,8 +150,8 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     ``shingles`` is the whole set, ``part`` the quarter of it that ends in two zero bits.
     """
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sets = {node.as_py(): shingle_set(text.as_py(), width) for node, text in zip(*batch.columns)}
-        sets = {node: shingles.view(np.int64) for node, shingles in sets.items() if digest(shingles) == node}
+        made = ((node.as_py(), shingle_set(text.as_py(), width)) for node, text in zip(*batch.columns))
+        sets = {node: shingles.view(np.int64) for node, shingles in made if digest(shingles) == node}
         columns = [list(sets.values()), [s[s & 3 == 0] for s in sets.values()]]
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sets), pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in columns)],
@@ -213,7 +213,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub
         F.min("node").alias("first")), "texts")
     on_key = Window.partitionBy("key")
     shared = staged(
-        filed.where("node is not null").select(F.col("text_id").alias("node"), "n", F.posexplode("keys").alias("at", "key"))
+        # Of equal texts one is filed, so that a large group of copies does not gather under its keys.
+        filed.where("node is not null and n > 0").select("text_id", "n", "keys").dropDuplicates(["text_id"])
+        .select(F.col("text_id").alias("node"), "n", F.posexplode("keys").alias("at", "key"))
         .withColumns({"low": F.min("node").over(on_key), "high": F.max("node").over(on_key)})
         .where("low != high")
         # The first common shingle of two sets leaves them at most this many to share.
