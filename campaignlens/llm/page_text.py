@@ -34,12 +34,16 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 ASIDE = set("nav footer aside form button select textarea script style noscript iframe object svg math "
             "template dialog menu head title canvas audio video".split())
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
-#: Words in a class or id that mark menus, adverts, notices, comments and the like.
+#: Words in a class name or id that mark menus, adverts, notices, comments and the like.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|"
     r"comments?|commentlist|disqus|replies|respond|sidebar|side-bar|widgets?|menu|nav|navbar|navigation|"
     r"breadcrumbs?|pagination|pager|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|"
     r"popup|modal|footer|masthead|topbar|site-header|page-header|skip-link)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that only say whether the page has such a part, as in has-sidebar.
+STATES = re.compile(r"(?:^|[_-])(?:has|no|with|without)[_-]", re.IGNORECASE)
+#: Readers' comments are often longer than the article.
+COMMENTS = re.compile(r"comment|disqus|replies|respond", re.IGNORECASE)
 #: An open paragraph ends where one of these begins.
 CLOSES_PARAGRAPH = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 "
                        "h6 header hr main menu nav ol p pre section table ul".split())
@@ -49,20 +53,49 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body"}
 
 
+def aside_names(names: str) -> list[str]:
+    """Those of the class names and ids that mark an aside."""
+    return [name for name in names.split() if ASIDE_NAMES.search(name) and not STATES.search(name)]
+
+
 class Page(HTMLParser):
     """The text blocks of a page, each with the containers around it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
+        self.open: list[tuple[str, int, bool, int]] = []
         self.paths: list[str] = [""]
         self.parents: list[int] = [0]
         self.blocks: list[tuple[int, str, int]] = []
+        #: Asides by name: the one around each, and the share of the page's plain text that clears it.
+        self.named: list[tuple[int, float]] = [(0, 0.0)]
+        self.named_of: list[int] = []
         self.text: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.drop_named()
+
+    def drop_named(self) -> None:
+        """Drop the asides known only by name, except those that hold most of the page's plain text.
+
+        Where article or main elements have text, only theirs counts, so an advert next to a short article goes.
+        """
+        plain = [0.0] * len(self.named)
+        if len(plain) == 1:
+            return
+        in_article = [bool(re.search(r"/(?:article|main)\b", self.paths[container])) for container, _, _ in self.blocks]
+        everywhere = not any(in_article)
+        for at, (_, text, linked), inside in zip(self.named_of, self.blocks, in_article):
+            if inside or everywhere:
+                plain[at] += max(0, len(text) - linked)
+        for at in range(len(plain) - 1, 0, -1):
+            plain[self.named[at][0]] += plain[at]
+        stays = [True] * len(plain)
+        for at, (around, share) in enumerate(self.named[1:], 1):
+            stays[at] = stays[around] and plain[at] > share * plain[0]
+        self.blocks = [block for at, block in zip(self.named_of, self.blocks) if stays[at]]
 
     @property
     def container(self) -> int:
@@ -76,10 +109,11 @@ class Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((self.container, text, self.linked))
+            self.named_of.append(self.open[-1][3] if self.open else 0)
         self.text, self.linked = [], 0
 
     def close_tag(self, at: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self.open[at:]):
+        if any(tag not in INLINE for tag, *_ in self.open[at:]):
             self.end_block()
         del self.open[at:]
 
@@ -100,10 +134,12 @@ class Page(HTMLParser):
                 break
         given = {name: value or "" for name, value in attrs}
         names = f"{given.get('class', '')} {given.get('id', '')}"
-        inside_article = any(name in ("article", "main") for name, _, _ in self.open)
+        inside_article = any(name in ("article", "main") for name, *_ in self.open)
         aside = (self.aside or tag in ASIDE or tag == "header" and not inside_article
-                 or given.get("role", "").lower() in ASIDE_ROLES or "hidden" in given
-                 or tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names)))
+                 or given.get("role", "").lower() in ASIDE_ROLES or "hidden" in given)
+        marks = [] if aside or tag in ("html", "body", "article", "main") else aside_names(names)
+        aside = aside or bool(marks) and tag in INLINE
+        named = self.open[-1][3] if self.open else 0
         container = self.container
         if tag not in INLINE:
             self.end_block()
@@ -112,7 +148,10 @@ class Page(HTMLParser):
                 self.paths.append(f"{self.paths[container]}/{label}")
                 self.parents.append(container)
                 container = len(self.paths) - 1
-        self.open.append((tag, container, aside))
+            if marks:
+                self.named.append((named, 0.9 if any(map(COMMENTS.search, marks)) else 0.5))
+                named = len(self.named) - 1
+        self.open.append((tag, container, aside, named))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -125,7 +164,7 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.aside:
             self.text.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if any(tag == "a" for tag, *_ in self.open):
                 self.linked += len(data)
 
     def best(self) -> tuple[str, float]:
@@ -133,16 +172,19 @@ class Page(HTMLParser):
         scores = [0.0] * len(self.paths)
         for container, text, linked in self.blocks:
             value, at = max(0.0, len(text) - 2.0 * linked), container
-            while at:
+            while True:
                 tag = self.paths[at].rsplit("/", 1)[-1].split(".")[0]
                 scores[at] += value * (1.5 if tag in ("article", "main") else 1)
+                if not at:
+                    break
                 value, at = value * 0.7, self.parents[at]
         top = max(range(len(scores)), key=lambda i: (scores[i], -i))
         return self.paths[top], scores[top]
 
     def main_text(self, path: str | None) -> str:
         """The blocks inside the containers of ``path``, or inside the page's own best one."""
-        if path not in self.paths:
+        # Every page has a root, but only where text lies right in it can it be the template's container.
+        if path not in self.paths or not path and all(container for container, _, _ in self.blocks):
             path = self.best()[0]
         inside = [False] * len(self.paths)
         for at, own in enumerate(self.paths):
