@@ -1,11 +1,10 @@
 """Licence scan: which licence families do the paragraphs of a text name?
 
-A logistic regression over word pairs separates the notices of each family from
-ordinary prose.  Its features are the pairs that occur in known notices, so a
-paragraph without any of them is ordinary text by construction, and only the
-few others reach the model.  A family counts when its probability exceeds what
-held-out prose ever gets and the paragraph covers enough of one of the
-family's notices; a probable notice that matches none is ``unknown``.
+The features of a paragraph are the word pairs it has in common with known
+notices, so one without any is ordinary text by construction.  A paragraph names
+a family when it covers enough of one of the family's notices and holds a pair
+that tells the family from its relatives.  Of the rest, a logistic regression
+finds the paragraphs that speak of a licence all the same; those are ``unknown``.
 """
 
 from __future__ import annotations
@@ -15,26 +14,66 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.llm.text import let, row_key, unused_names
 
-#: Usual short notices of each family.
+PROSE, UNKNOWN = "prose", "unknown"
+#: Usual notices and openings of the full text of each family; those of UNKNOWN are general licence wording.
 NOTICES = {
+    "agpl": ["Licensed under the GNU Affero General Public License, version 3.",
+             "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+             "GNU Affero General Public License Version 3", "SPDX-License-Identifier: AGPL"],
     "all-rights-reserved": ["All rights reserved."],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "This project is released under the Apache License 2.0."],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
-              "Licensed under CC BY 4.0."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
-                 "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+                   "This project is released under the Apache License 2.0.",
+                   "Apache License Version 2.0, January 2004", "SPDX-License-Identifier: Apache-2.0"],
+    "bsd": ["Licensed under the BSD License.", "BSD 3-Clause License", "BSD 2-Clause License",
+            "Use of this source code is governed by a BSD-style license.", "SPDX-License-Identifier: BSD",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
-            "You can redistribute it and/or modify it under the terms of the GNU General Public License."],
-    "mit": ["Released under the MIT License.", "Licensed under the MIT license.",
+            "You can redistribute it and/or modify it under the terms of the GNU General Public License.",
+            "GNU General Public License Version 3", "SPDX-License-Identifier: GPL"],
+    "isc": ["Licensed under the ISC License.", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3.",
+             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+             "GNU Lesser General Public License Version 3", "SPDX-License-Identifier: LGPL"],
+    "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
+    "mpl": ["Licensed under the Mozilla Public License, version 2.0.", "SPDX-License-Identifier: MPL",
+            "This Source Code Form is subject to the terms of the Mozilla Public License",
+            "Mozilla Public License Version 2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain.",
+                  "Released under the Unlicense.", "SPDX-License-Identifier: Unlicense"],
+    UNKNOWN: ["This software is licensed under the terms of the following license agreement.",
+              "See the LICENSE file for license terms.", "Distributed under the license.", "SPDX-License-Identifier:",
+              "This license applies to the software.", "Use is subject to license terms."],
 }
-PROSE, UNKNOWN = "prose", "unknown"
+#: Pairs of words of which a paragraph must hold one to name the family.
+MARKS = {
+    "agpl": ["gnu affero", "identifier agpl"], "all-rights-reserved": ["rights reserved"],
+    "apache-2.0": ["apache license", "identifier apache"],
+    "bsd": ["bsd license", "bsd 3", "bsd 2", "bsd style", "identifier bsd", "binary forms"],
+    "gpl": ["gnu general", "identifier gpl"], "isc": ["isc license", "identifier isc", "without fee"],
+    "lgpl": ["gnu lesser", "identifier lgpl"], "mit": ["mit license", "identifier mit", "granted free"],
+    "mpl": ["mozilla public", "identifier mpl"], "unlicense": ["unencumbered software", "the unlicense", "identifier unlicense"],
+    "cc-by": [f"{end} {after}" for end in ("by", "attribution") for after in ("4", "3", "2", "1", "license")],
+    "cc-by-nc": [f"{end} {after}" for end in ("nc", "noncommercial") for after in ("4", "3", "2", "1", "license")],
+    "cc-by-sa": ["by sa", "attribution sharealike"], "cc-by-nd": ["by nd", "attribution noderivatives"],
+    "cc-by-nc-sa": ["nc sa", "noncommercial sharealike"], "cc-by-nc-nd": ["nc nd", "noncommercial noderivatives"],
+}
+#: The Creative Commons licences differ in what follows "Attribution" or "BY".
+for _family, _name in {"cc-by": "Attribution", "cc-by-nc": "Attribution-NonCommercial", "cc-by-sa": "Attribution-ShareAlike",
+                       "cc-by-nd": "Attribution-NoDerivatives", "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+                       "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}.items():
+    _short = _family.upper().replace("CC-", "CC ")
+    NOTICES[_family] = [f"This work is licensed under a Creative Commons {_name} 4.0 International License.",
+                        f"Licensed under a Creative Commons {_name} 4.0 International License.",
+                        f"Licensed under {_short} 4.0.", f"SPDX-License-Identifier: {_family}-4.0"]
+#: Pairs of these words alone say nothing about a licence.
+COMMON_WORDS = "a all and any are as by can for in into is it of or the this to under use with without you".split()
 
 
 @dataclass(frozen=True)
@@ -55,27 +94,35 @@ def word_pairs(paragraph: Column) -> Column:
 
 
 def paragraphs(text: Column) -> Column:
-    """Lower-case lines of letters and digits, everything else being a space."""
-    return F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "), "\n")
+    """Lower-case paragraphs of letters and digits, everything else being a space; blank lines part them."""
+    return F.transform(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "), r"\n ?(?:\n ?)+"),
+                       lambda paragraph: F.translate(paragraph, "\n", " "))
 
 
-def fit_licenses(documents: DataFrame, max_docs: int = 1000, max_chars: int = 5_000) -> LicenseModel:
+def notice_pairs(spark: SparkSession) -> list[tuple[str, list[str]]]:
+    """Family and telling word pairs of every notice."""
+    notices = spark.createDataFrame([(k, t) for k, texts in NOTICES.items() for t in texts], "family string, text string")
+    rows = notices.select("family", word_pairs(F.get(paragraphs(F.col("text")), F.lit(0))).alias("pairs")).collect()
+    return [(r["family"], [p for p in r["pairs"] if not set(p.split()) <= set(COMMON_WORDS)]) for r in rows]
+
+
+def fit_licenses(documents: DataFrame, max_docs: int = 1000) -> LicenseModel:
     """Learn from the notices, alone and inside prose, against paragraphs of a bounded sample of documents.
 
     The sample holds the ``max_docs`` texts with the smallest id hash; of its
-    paragraphs, those with two or more of a notice's word pairs are left out.
+    paragraphs, those with a word pair that speaks of licences or rights are left out.
     """
     spark = documents.sparkSession
-    notices = spark.createDataFrame([(k, t) for k, texts in NOTICES.items() for t in texts], "family string, text string")
-    notices = notices.select("family", word_pairs(F.get(paragraphs(F.col("text")), F.lit(0))).alias("pairs")).collect()
-    vocabulary = sorted({pair for row in notices for pair in row["pairs"]})
+    notices = notice_pairs(spark)
+    vocabulary = sorted({pair for _, pairs in notices for pair in pairs} | {m for marks in MARKS.values() for m in marks})
     chosen = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     sample = documents.join(F.broadcast(chosen), "doc_id", "left_semi")
-    prose = (sample.select(F.explode(paragraphs(F.substring("text", 1, max_chars))).alias("line"))
+    prose = (sample.select(F.explode(paragraphs(F.col("text"))).alias("line"))
              .select(word_pairs(F.col("line")).alias("pairs"), F.xxhash64("line").alias("h"))
-             .select("h", F.filter("pairs", lambda p: p.isin(vocabulary)).alias("pairs")).where("size(pairs) < 2"))
-    known = spark.createDataFrame([(r["family"], r["pairs"][skip:]) for r in notices for skip in (0, 0, 0, 1)
-                                   if len(r["pairs"]) > skip], "family string, pairs array<string>")
+             .select("h", F.filter("pairs", lambda p: p.isin(vocabulary)).alias("pairs"))
+             .where(~F.exists("pairs", lambda p: p.rlike("licen|rights|granted|permitted|creative commons|^cc by"))))
+    known = spark.createDataFrame([(family, pairs[skip:]) for family, pairs in notices for skip in (0, 0, 0, 1)
+                                   if len(pairs) > skip], "family string, pairs array<string>")
     features = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features")
     features.setBinary(True)
     classes = [PROSE, *sorted(NOTICES)]
@@ -102,16 +149,18 @@ def scan_licenses(documents: DataFrame, model: LicenseModel, least_cover: float
     lines = F.transform(paragraphs(F.col("text")), lambda line: F.filter(word_pairs(line), lambda p: p.isin(vocabulary)))
     suspects = documents.select(key.alias("doc"), F.posexplode(F.filter(lines, lambda p: F.size(p) > 0)).alias("at", "pairs"))
     scored = model.regression.transform(model.features.transform(suspects.distinct()))
-    notices = documents.sparkSession.createDataFrame(
-        [(k, t) for k, texts in NOTICES.items() for t in texts], "family string, text string").select(
-            "family", word_pairs(F.get(paragraphs(F.col("text")), F.lit(0))).alias("pairs")).collect()
-    covers = [F.when(F.col("family") == row["family"], F.size(F.array_intersect(
-        "pairs", F.array(*map(F.lit, row["pairs"])))) / len(row["pairs"])).otherwise(0.0) for row in notices]
-    names = F.array(*map(F.lit, model.classes))
-    found = (scored.where(1 - F.get(vector_to_array("chance"), F.lit(0)) >= model.least).where("prediction > 0")
-             .withColumn("family", F.get(names, F.col("prediction").cast("int")))
-             .withColumn("family", F.when(F.greatest(*covers) >= least_cover, F.col("family")).otherwise(UNKNOWN))
-             .groupBy("doc").agg(F.array_sort(F.collect_set("family")).alias("found"), F.count("*").alias("n")))
+    # One constant table keeps the plan small, however many notices there are.
+    known = F.array(*[F.struct(*[value.alias(name) for name, value in (
+        ("family", F.lit(family)), ("pairs", F.array(*map(F.lit, pairs))), ("marks", F.array(*map(F.lit, MARKS[family]))))])
+        for family, pairs in notice_pairs(documents.sparkSession) if family in MARKS])
+    named = F.array_distinct(F.transform(F.filter(known, lambda notice: F.arrays_overlap("pairs", notice["marks"]) & (
+        F.size(F.array_intersect("pairs", notice["pairs"])) >= least_cover * F.size(notice["pairs"]))),
+        lambda notice: notice["family"]))
+    likely = 1 - F.get(vector_to_array("chance"), F.lit(0)) >= model.least
+    found = (scored.select("doc", likely.alias("likely"), F.explode(F.array(named)).alias("named")).where("likely or size(named) > 0")
+             .withColumn("named", F.when(F.size("named") > 0, F.col("named")).otherwise(F.array(F.lit(UNKNOWN))))
+             .groupBy("doc").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("named")))).alias("found"),
+                                 F.count("*").alias("n")))
     return documents.select(*kept, key.alias(doc)).join(found.toDF(doc, "licenses", "n_notices"), doc, "left").select(
         *kept, F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
         F.coalesce("n_notices", F.lit(0)).alias("n_notices"))
