@@ -11,14 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.llm import byte_pair
+from campaignlens.llm import byte_pair, centroids
 from campaignlens.llm import language_id as language_models
 from campaignlens.llm import license_scan as license_model
 from campaignlens.llm import line_dedup as lines
 from campaignlens.llm import mixing
 from campaignlens.llm import page_text
 from campaignlens.llm import quality_rules as quality
-from campaignlens.llm import shingle_join, vector_join
+from campaignlens.llm import shingle_join, vector_join, whitening
 from campaignlens.session import materialize
 
 
@@ -110,6 +110,16 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_join.near_vectors(read(spark, data_dir, "embeddings"))
 
 
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every embedding after ten rounds over eight centroids."""
+    return centroids.cluster_vectors(read(spark, data_dir, "embeddings"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading components of every embedding, scaled to unit variance."""
+    return whitening.whiten_vectors(read(spark, data_dir, "embeddings"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families that every document names."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
