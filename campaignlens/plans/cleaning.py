@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from campaignlens.functions.dates import invalid_date_text
 from campaignlens.operators import cleaning as C
 from campaignlens.operators import revisions as R
+from campaignlens.operators.quality import input_violations, require_no_violations
 from campaignlens.plans.reporting import publish_report, typed_inputs
-from campaignlens.schemas import CAMPAIGN_EVENTS, REPORT_INPUTS
+from campaignlens.schemas import CAMPAIGN_EVENTS, REPORT_INPUTS, TABLES
 from campaignlens.session import materialize, work_dir
-from campaignlens.sources.files import read_jsonl, save_table, write_jsonl, write_parquet
+from campaignlens.sources.files import read_csv, read_jsonl, save_table, write_jsonl, write_parquet
 from campaignlens.sources.tables import read_table, read_tables
+from campaignlens.sources.workbooks import read_workbooks
 
 # Date text columns of the report inputs.
 DATE_COLUMNS = {"campaigns": ("start_date", "end_date"),
@@ -29,7 +31,7 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, tables_dir: str | None
     """
     raw = read_tables(spark, data_dir, *REPORT_INPUTS)
     prefix = f"{database}." if database else ""
-    location = tables_dir or work_dir(spark, "tables")
+    location = tables_dir or work_dir(spark, "tables", fresh=True)
     for name, df in typed_inputs(raw).items():
         save_table(df, prefix + name, f"{location}/{name}")
     parts = []
@@ -48,7 +50,7 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, tables_dir: str | None
 
 def standardize_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean customer master; ids whose rows conflict are quarantined."""
-    out = output_dir or work_dir(spark, "standardize_customers")
+    out = output_dir or work_dir(spark, "standardize_customers", fresh=True)
     clean, conflicts = C.standardize_customers(read_table(spark, data_dir, "customers"))
     write_parquet(conflicts, f"{out}/quarantine")
     write_parquet(clean, f"{out}/customers")
@@ -57,7 +59,7 @@ def standardize_customers(spark: SparkSession, data_dir: str, output_dir: str |
 
 def standardize_campaigns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean campaign plan: trimmed, canonical names, typed dates, repeats collapsed."""
-    out = output_dir or work_dir(spark, "standardize_campaigns")
+    out = output_dir or work_dir(spark, "standardize_campaigns", fresh=True)
     write_parquet(C.standardize_campaigns(read_table(spark, data_dir, "campaigns")), f"{out}/campaigns")
     return spark.read.parquet(f"{out}/campaigns")
 
@@ -73,7 +75,7 @@ def quarantine_transactions(spark: SparkSession, data_dir: str, output_dir: str
     One pass writes the rows partitioned by outcome: ``outcome=clean`` is the
     clean table and ``outcome=quarantine`` the quarantine table.
     """
-    out = output_dir or work_dir(spark, "quarantine_transactions")
+    out = output_dir or work_dir(spark, "quarantine_transactions", fresh=True)
     t = read_tables(spark, data_dir, "campaign_transactions", "campaigns", "customers")
     checked = C.transaction_reasons(t["campaign_transactions"], t["campaigns"], t["customers"])
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -101,7 +103,7 @@ def merge_plan_revisions(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Revisions of campaigns absent from the plan are written to quarantine.
     """
-    out = output_dir or work_dir(spark, "merge_plan_revisions")
+    out = output_dir or work_dir(spark, "merge_plan_revisions", fresh=True)
     t = read_tables(spark, data_dir, "campaigns", "plan_revisions")
     merged, unknown = R.merge_plan_revisions(t["campaigns"], t["plan_revisions"])
     write_parquet(unknown, f"{out}/quarantine")
@@ -111,7 +113,7 @@ def merge_plan_revisions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def export_funnel_jsonl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write funnel rows as JSON lines (NULLs written out) and read them back."""
-    out = f"{output_dir or work_dir(spark, 'export_funnel_jsonl')}/campaign_events"
+    out = f"{output_dir or work_dir(spark, 'export_funnel_jsonl', fresh=True)}/campaign_events"
     write_jsonl(read_table(spark, data_dir, "campaign_events"), out)
     return read_jsonl(spark, out, CAMPAIGN_EVENTS)
 
@@ -175,13 +177,44 @@ def quarantine_and_report(spark: SparkSession, data_dir: str, output_dir: str |
     cleaned inputs are materialised once, saved as named tables, and the
     curated report is exported from them.
     """
-    from campaignlens.operators.quality import input_violations, require_no_violations
-    out = output_dir or work_dir(spark, "quarantine_and_report")
-    cleaned, removed = clean_report_inputs(read_tables(spark, data_dir, *REPORT_INPUTS))
-    write_parquet(removed, f"{out}/quarantine")
+    out = output_dir or work_dir(spark, "quarantine_and_report", fresh=True)
+    return clean_and_report(spark, read_tables(spark, data_dir, *REPORT_INPUTS), out, tables_dir, database)
+
+
+def clean_and_report(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str,
+                     tables_dir: str | None = None, database: str | None = None) -> DataFrame:
+    """The curated report over what is left of the four inputs after cleaning.
+
+    Writes ``quarantine``, ``cleaned`` and ``report`` under ``output_dir``.
+    """
+    cleaned, removed = clean_report_inputs(tables)
+    write_parquet(removed, f"{output_dir}/quarantine")
     for name, df in cleaned.items():
-        write_parquet(df, f"{out}/cleaned/{name}")
-    staged = {n: spark.read.parquet(f"{out}/cleaned/{n}") for n in cleaned}
+        write_parquet(df, f"{output_dir}/cleaned/{name}")
+    staged = {n: spark.read.parquet(f"{output_dir}/cleaned/{n}") for n in cleaned}
     require_no_violations(input_violations(staged["customers"], staged["campaigns"],
                                            staged["campaign_events"], staged["campaign_transactions"]))
-    return publish_report(spark, staged, f"{out}/report", tables_dir or f"{out}/tables", database)
+    return publish_report(spark, staged, f"{output_dir}/report", tables_dir or f"{output_dir}/tables", database)
+
+
+# The reader for each input of the report; the folders have the inputs' names.
+RAW_FILES = {"customers": read_csv, "campaigns": read_workbooks, "campaign_events": read_jsonl,
+             "campaign_transactions": read_csv}
+
+
+def report_from_raw_files(spark: SparkSession, files_dir: str, output_dir: str | None = None,
+                          tables_dir: str | None = None, database: str | None = None) -> DataFrame:
+    """The cleaned report from the files a project starts with.
+
+    ``files_dir`` holds one folder per input: ``customers`` and
+    ``campaign_transactions`` as CSV, ``campaign_events`` as JSON lines and
+    ``campaigns`` as ``.xlsx`` workbooks, each in any number of files.  Every file is
+    read once and in full against its declared schema; a missing column, an
+    unreadable line or a value of another type stops the job before it reports.
+    """
+    out = output_dir or work_dir(spark, "report_from_raw_files", fresh=True)
+    tables = {}
+    for name, read in RAW_FILES.items():
+        write_parquet(read(spark, f"{files_dir}/{name}", TABLES[name]).select(*TABLES[name].fieldNames()), f"{out}/read/{name}")
+        tables[name] = spark.read.parquet(f"{out}/read/{name}")
+    return clean_and_report(spark, tables, out, tables_dir, database)

@@ -41,8 +41,8 @@ def curated_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     t = read_tables(spark, data_dir, *REPORT_INPUTS)
     quality.require_no_violations(quality.input_violations(
         t["customers"], t["campaigns"], t["campaign_events"], t["campaign_transactions"]))
-    return publish_report(spark, t, output_dir or work_dir(spark, "curated_report"),
-                          tables_dir or work_dir(spark, "tables"), database)
+    return publish_report(spark, t, output_dir or work_dir(spark, "curated_report", fresh=True),
+                          tables_dir or work_dir(spark, "tables", fresh=True), database)
 
 
 def typed_inputs(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -28,6 +28,9 @@ CAMPAIGN_EVENTS = _struct(
     ("customer_id", S), ("campaign_id", S), ("sent", B),
     ("opened", B), ("clicked", B), ("converted", B))
 
+CAMPAIGN_TOUCHES = _struct(
+    ("customer_id", S), ("campaign_id", S), ("touched_at", TS))
+
 CAMPAIGN_TRANSACTIONS = _struct(
     ("transaction_id", S), ("customer_id", S), ("campaign_id", S),
     ("transaction_date", S), ("gross_amount", D), ("discount_amount", D),
@@ -50,6 +53,7 @@ TABLES: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
     "campaigns": CAMPAIGNS,
     "campaign_events": CAMPAIGN_EVENTS,
+    "campaign_touches": CAMPAIGN_TOUCHES,
     "campaign_transactions": CAMPAIGN_TRANSACTIONS,
     "conversion_orders": CONVERSION_ORDERS,
     "plan_revisions": PLAN_REVISIONS,

@@ -5,7 +5,7 @@ loaded with Spark's ``binaryFile`` source and decoded on the executors with
 ``mapInPandas`` (standard-library ``zipfile`` and XML parsing per file), so
 the work spreads across files and nothing but the decoded rows leaves the
 tasks.  From each workbook the first sheet is read; its first row names the
-columns.  Shared strings, inline strings, booleans, numbers and blank cells
+columns, and a sheet without one of them fails the read.  Shared strings, inline strings, booleans, numbers and blank cells
 are handled; a number in a date column is a serial day count from
 1899-12-30 and becomes ``YYYY-MM-DD`` text, like a date typed as text.
 """
@@ -36,6 +36,7 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _EPOCH = dt.date(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def _column_index(ref: str) -> int:
@@ -47,7 +48,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Text of a string cell; characters that XML cannot carry are written as ``_x000D_``."""
+    text = "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    return _CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
 
 
 def first_sheet_rows(content: bytes) -> list[list[object]]:
@@ -114,15 +117,15 @@ def _decode(schema: T.StructType, date_columns: Sequence[str], source_column: st
             out = []
             for path, content in zip(batch["path"], batch["content"]):
                 rows = first_sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = [str(h).strip() if h is not None else "" for h in rows[0]]
-                where = {n: header.index(n) for n in names if n in header}
+                header = [str(h).strip() if h is not None else "" for h in rows[0]] if rows else []
+                absent = [n for n in names if n not in header]
+                if absent:
+                    raise ValueError(f"workbook {path}: missing column {', '.join(absent)}")
+                where = {n: header.index(n) for n in names}
                 for r in rows[1:]:
                     if not any(v is not None for v in r):
                         continue
-                    rec = {f.name: _typed(r[where[f.name]] if f.name in where and where[f.name] < len(r) else None,
-                                          f, date_columns) for f in schema.fields}
+                    rec = {f.name: _typed(r[where[f.name]] if where[f.name] < len(r) else None, f, date_columns) for f in schema.fields}
                     rec[source_column] = path
                     out.append(rec)
             yield pd.DataFrame(out, columns=names + [source_column])
