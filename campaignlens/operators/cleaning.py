@@ -120,8 +120,8 @@ VERSION_KEY = "transaction_id"
 VERSION_TIME = "exported_at"
 
 
-def version_state(rows: DataFrame, key: str = VERSION_KEY, time_col: str = VERSION_TIME) -> DataFrame:
-    """Reduce rows to one state row per id: the latest time and the extreme rows at it.
+def version_state(rows: DataFrame, key: str | list[str] = VERSION_KEY, time_col: str = VERSION_TIME) -> DataFrame:
+    """Reduce rows to one state row per id (or key columns): the latest time and the extreme rows at it.
 
     ``hi`` is the greatest (time, row) and ``lo`` the least (-time, row), so
     ``hi.row`` and ``lo.row`` are the greatest and least rows among those with

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.operators import analysis as A
 from campaignlens.operators import approx as X
-from campaignlens.operators import audiences, modeling, pricing
+from campaignlens.operators import audiences, click_paths, modeling, pricing, sales
 from campaignlens.sources.tables import read_table, read_tables
 
 
@@ -120,6 +120,27 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 "campaign_transactions", "campaigns"))
 
 
+def touch_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per campaign by the buyers' first, last or all clicks before each sale."""
+    return click_paths.touch_order_attribution(*_t(spark, data_dir, "campaign_touches", "campaign_transactions"))
+
+
+def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, the share of buyers who would be lost without it."""
+    return click_paths.channel_removal_effect(*_t(spark, data_dir, "campaign_touches", "campaigns",
+                                                  "campaign_transactions"))
+
+
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale month's revenue as it stood at every later month end."""
+    return sales.revenue_as_reported(read_table(spark, data_dir, "campaign_transactions"))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported sales row accounted for: reported, or why not."""
+    return sales.revenue_reconciliation(*_t(spark, data_dir, "campaign_transactions", "campaigns"))
+
+
 def causal_campaign_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental revenue per campaign against segment-matched non-recipients."""
     return modeling.causal_campaign_impact(*_t(spark, data_dir, "campaign_events",
