@@ -60,7 +60,8 @@ def touch_order_attribution(touches: DataFrame, transactions: DataFrame) -> Data
               .withColumn("first", F.first("first", ignorenulls=True).over(customer_days()))
               .withColumn("last", F.last("last", ignorenulls=True).over(customer_days())))
     # What one click earns: its share of every sale on its own or a later day.
-    earned = before.withColumn("each", F.coalesce(F.sum(F.try_divide("cents", "clicks_before")).over(customer_days(newest_first=True)), F.lit(0.0)))
+    share = F.sum(F.try_divide("cents", "clicks_before")).over(customer_days(newest_first=True))
+    earned = before.withColumn("each", F.coalesce(share, F.lit(0.0)))
 
     def credit(campaign: Column, own=0, first=0, last=0, linear=0.0) -> Column:
         amounts = {"own": own, "first": first, "last": last, "linear": linear}
@@ -75,7 +76,8 @@ def touch_order_attribution(touches: DataFrame, transactions: DataFrame) -> Data
         F.transform("sold", lambda s: credit(s["campaign_id"], s["cents"], *[unclicked(s["cents"])] * 3)),
         F.transform("clicked", lambda c: credit(c["campaign_id"], linear=c["clicks"] * F.col("each"))),
         F.when(F.col("cents").isNotNull() & (F.col("clicks_before") > 0), F.array(
-            credit(F.col("first.campaign_id"), first=F.col("cents")), credit(F.col("last.campaign_id"), last=F.col("cents"))))
+            credit(F.col("first.campaign_id"), first=F.col("cents")),
+            credit(F.col("last.campaign_id"), last=F.col("cents"))))
         .otherwise(F.array()))))
     undated = sales.where("day is null").select(F.inline(F.array(credit(F.col("campaign_id"), *[F.col("cents")] * 4))))
     named = touches.select("campaign_id").union(transactions.select("campaign_id")).distinct().select(
@@ -131,7 +133,8 @@ def channel_removal_effect(touches: DataFrame, campaigns: DataFrame, transaction
                                  "campaign_id", ["channel"])
     in_day = Window.partitionBy("customer_id", "day").orderBy("touched_at", "campaign_id")
     place = F.struct("touched_at", "campaign_id", "channel")
-    clicks = distinct_clicks(touches).join(plan, "campaign_id", "left").withColumn("next", F.lead(F.struct("channel")).over(in_day))
+    clicks = distinct_clicks(touches).join(plan, "campaign_id", "left").withColumn(
+        "next", F.lead(F.struct("channel")).over(in_day))
     days = (clicks.groupBy("customer_id", "day", "channel", "next").agg(
         F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last"))
         .groupBy("customer_id", "day").agg(
@@ -146,7 +149,8 @@ def channel_removal_effect(touches: DataFrame, campaigns: DataFrame, transaction
 
     nowhere = F.lit(None).cast("struct<channel:string>")
     linked = paths.select(
-        "steps", F.struct(F.col("first").alias("channel")).alias("first"), F.struct(F.col("last").alias("channel")).alias("last"),
+        "steps", F.struct(F.col("first").alias("channel")).alias("first"),
+        F.struct(F.col("last").alias("channel")).alias("last"),
         F.lag(F.struct(F.col("last").alias("channel"))).over(customer_days()).alias("previous"),
         F.when(F.lead("day").over(customer_days()).isNull(),
                F.when(F.col("bought").isNull(), "loss").otherwise("sale")).alias("end"))

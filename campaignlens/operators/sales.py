@@ -39,15 +39,18 @@ def revenue_as_reported(transactions: DataFrame) -> DataFrame:
         F.trunc(iso_date("hi.row.transaction_date"), "month").alias("sale_month"), F.lit(1).alias("transactions"),
         F.coalesce(money_units("hi.row.net_amount"), F.lit(0)).alias("cents")))
     by_time = Window.partitionBy("transaction_id").orderBy("as_of_month")
-    steps = states.select("transaction_id", "as_of_month", counted.alias("now")).withColumn("before", F.lag("now").over(by_time))
+    steps = states.select("transaction_id", "as_of_month", counted.alias("now")).withColumn(
+        "before", F.lag("now").over(by_time))
 
     def change(version: str, sign: int):
         v = F.col(version)
-        return F.struct(v["sale_month"].alias("sale_month"), F.coalesce(sign * v["transactions"], F.lit(0)).alias("transactions"),
+        return F.struct(v["sale_month"].alias("sale_month"),
+                        F.coalesce(sign * v["transactions"], F.lit(0)).alias("transactions"),
                         F.coalesce(sign * v["cents"], F.lit(0)).alias("cents"))
 
     changes = (steps.select("as_of_month", F.inline(F.array(change("now", 1), change("before", -1))))
-               .groupBy("as_of_month", "sale_month").agg(F.sum("transactions").alias("transactions"), F.sum("cents").alias("cents")))
+               .groupBy("as_of_month", "sale_month")
+               .agg(F.sum("transactions").alias("transactions"), F.sum("cents").alias("cents")))
     # One value per calendar month.
     months = F.array(*[F.lit(r[0]) for r in transactions.select(month).distinct().collect()])
     later = F.filter(months.cast("array<date>"), lambda m: m >= F.col("as_of_month"))
@@ -94,6 +97,7 @@ def revenue_reconciliation(transactions: DataFrame, campaigns: DataFrame) -> Dat
                                                            .otherwise(F.lit("reported")).alias("plan"))
     found = totals.join(plan, "campaign_id", "left").select(
         F.coalesce("outcome", "plan", F.lit("unknown_campaign")).alias("outcome"), "rows", "cents")
-    none = transactions.sparkSession.createDataFrame([(o, 0, 0) for o in OUTCOMES], "outcome string, rows long, cents long")
+    none = transactions.sparkSession.createDataFrame([(o, 0, 0) for o in OUTCOMES],
+                                                     "outcome string, rows long, cents long")
     return found.union(none).groupBy("outcome").agg(
         F.sum("rows").alias("rows"), (F.sum("cents") / CENTS).alias("net_amount"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.operators import analysis as A
 from campaignlens.operators import approx as X
-from campaignlens.operators import audiences, click_paths, modeling, pricing, sales
+from campaignlens.operators import audiences, click_paths, customer_facts, modeling, pricing, sales
+from campaignlens.session import work_dir
+from campaignlens.sources.files import save_table
 from campaignlens.sources.tables import read_table, read_tables
 
 
@@ -166,3 +168,32 @@ def build_audiences(spark: SparkSession, data_dir: str, cap: int = audiences.AUD
                     seed: int = audiences.AUDIENCE_SEED) -> DataFrame:
     """Each campaign's send list of up to ``cap`` target-segment customers."""
     return audiences.build_audiences(*_t(spark, data_dir, "customers", "campaigns"), cap=cap, seed=seed)
+
+
+def second_wave_audiences(spark: SparkSession, data_dir: str, cap: int = audiences.AUDIENCE_CAP,
+                          seed: int = audiences.AUDIENCE_SEED) -> DataFrame:
+    """Each campaign's earlier recipients and up to ``cap`` new customers of its target segment."""
+    return audiences.second_wave_audiences(*_t(spark, data_dir, "customers", "campaigns", "campaign_events"),
+                                           cap=cap, seed=seed)
+
+
+def build_semantic_model(spark: SparkSession, data_dir: str, tables_dir: str | None = None,
+                         database: str | None = None) -> DataFrame:
+    """The dashboard's data model as named tables; returns what each customer did and bought per campaign.
+
+    Saves ``dim_campaign``, ``dim_customer``, ``fact_funnel``, ``fact_sales`` and, joined from
+    them, ``customer_campaigns``, replacing earlier versions.
+    """
+    location = tables_dir or work_dir(spark, "semantic_model", fresh=True)
+    prefix = f"{database}." if database else ""
+    tables = read_tables(spark, data_dir, "campaigns", "customers", "campaign_events", "campaign_transactions")
+
+    def saved(name: str, frame: DataFrame) -> DataFrame:
+        save_table(frame, prefix + name, f"{location}/{name}")
+        return spark.table(prefix + name)
+
+    campaigns = saved("dim_campaign", customer_facts.campaign_dimension(tables["campaigns"]))
+    customers = saved("dim_customer", customer_facts.customer_dimension(tables["customers"]))
+    funnel = saved("fact_funnel", customer_facts.funnel_fact(tables["campaign_events"]))
+    sold = saved("fact_sales", customer_facts.sales_fact(tables["campaign_transactions"]))
+    return saved("customer_campaigns", customer_facts.customer_facts(funnel, sold, campaigns, customers))

@@ -215,6 +215,7 @@ def report_from_raw_files(spark: SparkSession, files_dir: str, output_dir: str |
     out = output_dir or work_dir(spark, "report_from_raw_files", fresh=True)
     tables = {}
     for name, read in RAW_FILES.items():
-        write_parquet(read(spark, f"{files_dir}/{name}", TABLES[name]).select(*TABLES[name].fieldNames()), f"{out}/read/{name}")
+        rows = read(spark, f"{files_dir}/{name}", TABLES[name]).select(*TABLES[name].fieldNames())
+        write_parquet(rows, f"{out}/read/{name}")
         tables[name] = spark.read.parquet(f"{out}/read/{name}")
     return clean_and_report(spark, tables, out, tables_dir, database)

@@ -5,8 +5,8 @@ loaded with Spark's ``binaryFile`` source and decoded on the executors with
 ``mapInPandas`` (standard-library ``zipfile`` and XML parsing per file), so
 the work spreads across files and nothing but the decoded rows leaves the
 tasks.  From each workbook the first sheet is read; its first row names the
-columns, and a sheet without one of them fails the read.  Shared strings, inline strings, booleans, numbers and blank cells
-are handled; a number in a date column is a serial day count from
+columns, and a sheet without one of them fails the read.  Shared strings, inline
+strings, booleans, numbers and blank cells are handled; a number in a date column is a serial day count from
 1899-12-30 and becomes ``YYYY-MM-DD`` text, like a date typed as text.
 """
 
@@ -125,7 +125,8 @@ def _decode(schema: T.StructType, date_columns: Sequence[str], source_column: st
                 for r in rows[1:]:
                     if not any(v is not None for v in r):
                         continue
-                    rec = {f.name: _typed(r[where[f.name]] if where[f.name] < len(r) else None, f, date_columns) for f in schema.fields}
+                    rec = {f.name: _typed(r[where[f.name]] if where[f.name] < len(r) else None, f, date_columns)
+                           for f in schema.fields}
                     rec[source_column] = path
                     out.append(rec)
             yield pd.DataFrame(out, columns=names + [source_column])
