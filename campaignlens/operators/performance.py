@@ -90,8 +90,12 @@ def campaign_performance(campaigns: DataFrame, events: DataFrame,
     0 or NULL.  A repeated plan row gives a repeated output row.
     """
     plan = campaigns if plan_typed else typed_plan(campaigns)
-    joined = (plan.join(campaign_funnel(events), "campaign_id", "left")
-                  .join(campaign_revenue(transactions), "campaign_id", "left"))
+    return report_rows(plan, campaign_funnel(events), campaign_revenue(transactions))
+
+
+def report_rows(plan: DataFrame, funnel: DataFrame, revenue: DataFrame) -> DataFrame:
+    """The report from the typed plan and the measures of each campaign."""
+    joined = plan.join(funnel, "campaign_id", "left").join(revenue, "campaign_id", "left")
     filled = joined.fillna(0, subset=FUNNEL_COUNTS + SALES_COUNTS).fillna(0.0, subset=SALES_MONEY)
     return with_ratios(filled).select(*REPORT_COLUMNS)
 

@@ -15,6 +15,7 @@ from campaignlens.session import materialize, work_dir
 from campaignlens.sources.files import read_csv, read_jsonl, save_table, write_jsonl, write_parquet
 from campaignlens.sources.tables import read_table, read_tables
 from campaignlens.sources.workbooks import read_workbooks
+from campaignlens.streaming import exports
 
 # Date text columns of the report inputs.
 DATE_COLUMNS = {"campaigns": ("start_date", "end_date"),
@@ -86,16 +87,14 @@ def quarantine_transactions(spark: SparkSession, data_dir: str, output_dir: str
 def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the transaction export into a table keyed by transaction id.
 
-    See ``plans.upserts.TransactionStore`` for the incremental merge; this job
-    merges the whole export as one batch into a fresh store and returns the
-    current rows.  Ids whose latest exports differ are written to ``quarantine``.
+    The export is one batch of ``streaming.exports``, which also merges further
+    batches.  Ids whose latest exports differ are written to ``quarantine``.
     """
-    from campaignlens.plans.upserts import TransactionStore
     out = output_dir or work_dir(spark, "upsert_transactions", fresh=True)
-    store = TransactionStore(spark, out)
-    store.merge(read_table(spark, data_dir, "campaign_transactions"))
-    write_parquet(store.conflicts().select("transaction_id"), f"{out}/quarantine")
-    return store.current()
+    exports.merge_exports(read_table(spark, data_dir, "campaign_transactions"), out, batch_id=0)
+    current, conflicts = C.current_versions(exports.merged_exports(spark, out))
+    write_parquet(conflicts.select("transaction_id"), f"{out}/quarantine")
+    return current
 
 
 def merge_plan_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -74,3 +74,20 @@ def campaign_revenue_incremental(spark: SparkSession, data_dir: str, output_dir:
     """Per-campaign sales measures kept current over export batches."""
     return jobs.revenue_incremental(_stream(spark, data_dir, "campaign_transactions", max_files_per_trigger),
                                     _out(spark, "campaign_revenue_incremental", output_dir))
+
+
+def streaming_campaign_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The campaign report over streamed funnel rows, sales exports and plan revisions."""
+    streams = [_stream(spark, data_dir, t, max_files_per_trigger)
+               for t in ("campaign_events", "campaign_transactions", "plan_revisions")]
+    return jobs.campaign_report(*streams, read_table(spark, data_dir, "campaigns"),
+                                _out(spark, "streaming_campaign_performance", output_dir))
+
+
+def streaming_key_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Key violations of arriving sales and funnel exports, counted over all that was received."""
+    streams = [_stream(spark, data_dir, t, max_files_per_trigger) for t in ("campaign_transactions", "campaign_events")]
+    return jobs.key_violations(*streams, read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "campaigns"),
+                               _out(spark, "streaming_key_checks", output_dir))

@@ -13,18 +13,19 @@ A job is built from a streaming DataFrame and an output folder:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.functions.dates import iso_date, strip_text
+from campaignlens.functions.dates import iso_date
 from campaignlens.functions.money import money_units
 from campaignlens.operators import cleaning as C
 from campaignlens.operators import revisions as R
-from campaignlens.operators.performance import campaign_funnel
-from campaignlens.plans.upserts import TransactionStore
+from campaignlens.operators.performance import campaign_funnel, report_rows, typed_plan
 from campaignlens.schemas import TABLES
 from campaignlens.session import read_if_written
+from campaignlens.streaming import exports, key_checks
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -152,41 +153,90 @@ def transaction_quarantine(transactions: DataFrame, campaigns: DataFrame, custom
 
 # --- revenue over versioned exports -----------------------------------------------------
 
-REVENUE_SCHEMA = "campaign_id string, transactions long, refunds long, _units long"
-
-
-def _contribution(state: DataFrame) -> DataFrame:
-    """Per campaign: what the current versions in ``state`` contribute."""
-    current, _ = C.current_versions(state)
-    refund = F.lower(strip_text("status")) == "refunded"
-    return current.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.count_if(F.coalesce(refund, F.lit(False))).alias("refunds"),
-        F.coalesce(F.sum(money_units("net_amount")), F.lit(0)).alias("_units"))
+REVENUE_SCHEMA = "campaign_id string, transactions long, refunds long, cents long, amounts long"
 
 
 def campaign_revenue(transactions: DataFrame, out: str) -> DataFrame:
     """Per-campaign revenue where a newer export replaces a transaction's contribution.
 
-    Each micro-batch merges into a ``TransactionStore`` (latest export per
-    id, independent of arrival order; an export older than the held version
-    changes nothing).  The store skips a batch id it has already applied, so
-    a replay after a restart cannot count twice, and the campaign totals are
-    then rebuilt from the store's current versions and replace the result.
+    Each batch finds the versions it replaces, takes their amounts back and adds
+    the new ones; totals are sums of these changes.  An export older than the
+    version held changes nothing.
     """
     spark = transactions.sparkSession
-    store = TransactionStore(spark, f"{out}/store")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id)
-        state = store.state()
-        if state is None:
-            return
-        _contribution(state).write.mode("overwrite").parquet(f"{out}/result")
+        changes = exports.sales_changes(exports.merge_exports(batch, out, batch_id))
+        exports.write_batch(exports.campaign_changes(changes), f"{out}/changes", batch_id)
+        exports.campaign_totals(spark, out).where("transactions > 0").write.mode("overwrite").parquet(f"{out}/result")
 
     run(transactions, out, sink, mode="append")
     res = _result(spark, out, REVENUE_SCHEMA)
-    return res.select("campaign_id", "transactions", "refunds", (F.col("_units") / 100.0).alias("net_revenue"))
+    return res.select("campaign_id", "transactions", "refunds", (F.col("cents") / 100.0).alias("net_revenue"))
+
+
+# --- the whole report --------------------------------------------------------------------
+
+def campaign_report(events: DataFrame, transactions: DataFrame, revisions: DataFrame, campaigns: DataFrame,
+                    out: str) -> DataFrame:
+    """The campaign report kept current while funnel rows, sales exports and plan revisions arrive.
+
+    Funnel counts and the latest revisions are streaming aggregates.  Sales change
+    through their corrections: a replaced version takes its amounts back, and a
+    campaign loses a buyer when no current sale supports it any more.  After every
+    batch of any of the three the report table is written anew from these
+    campaign-sized results.
+    """
+    spark = events.sparkSession
+
+    def refresh() -> None:
+        found = {part: read_if_written(spark, f"{out}/{part}/result") for part in ("funnel", "sales", "plan")}
+        funnel = found["funnel"] or spark.createDataFrame([], FUNNEL_SCHEMA)
+        sales = found["sales"] or spark.createDataFrame([], f"{REVENUE_SCHEMA}, purchasing_customers long")
+        revised = found["plan"] or R.revision_state(revisions.sparkSession.createDataFrame([], revisions.schema))
+        revenue = sales.select("campaign_id", "transactions", "purchasing_customers", (F.col("cents") / 100.0).alias(
+            "net_revenue"), F.try_divide(F.col("cents").cast("double"), F.col("amounts") * 100.0).alias("average_order_value"))
+        plan = typed_plan(R.apply_revision_state(campaigns, revised))
+        report_rows(plan, funnel, revenue).write.mode("overwrite").parquet(f"{out}/report")
+
+    def keep(part: str) -> Callable[[DataFrame, int], None]:
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{out}/{part}/result")
+            refresh()
+        return sink
+
+    def sell(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{out}/sales"
+        changes = exports.sales_changes(exports.merge_exports(batch, folder, batch_id))
+        buyers = exports.buyer_changes(changes, folder, batch_id)
+        exports.write_batch(exports.campaign_changes(changes).join(buyers, "campaign_id", "left").fillna(0),
+                            f"{folder}/changes", batch_id)
+        keep("sales")(exports.campaign_totals(spark, folder), batch_id)
+
+    refresh()
+    run(campaign_funnel(events), f"{out}/funnel", keep("funnel"), mode="complete")
+    run(transactions, f"{out}/sales", sell, mode="append")
+    run(R.revision_state(revisions), f"{out}/plan", keep("plan"), mode="complete")
+    return spark.read.parquet(f"{out}/report")
+
+
+# --- keys of arriving exports -------------------------------------------------------------
+
+def key_violations(transactions: DataFrame, events: DataFrame, customers: DataFrame, campaigns: DataFrame,
+                   out: str) -> DataFrame:
+    """check, key, key2, rows: key violations among all rows received, reported as each batch arrives."""
+    spark = transactions.sparkSession
+    parts = []
+    for name, stream, keys in (("transactions", transactions, key_checks.transaction_keys),
+                               ("events", events, key_checks.event_keys(customers, campaigns))):
+        folder = f"{out}/{name}"
+        run(stream, folder, lambda batch, batch_id: key_checks.check_batch(keys(batch), folder, batch_id), mode="append")
+        found = read_if_written(spark, f"{folder}/violations")
+        if found is not None:
+            # Later batches repeat a value with its count so far.
+            parts.append(found.groupBy(*key_checks.VALUE).agg(F.max("rows").alias("rows")))
+    empty = spark.createDataFrame([], "check string, key string, key2 string, rows long")
+    return reduce(DataFrame.union, parts, empty)
 
 
 # --- plan revisions ----------------------------------------------------------------

@@ -19,7 +19,7 @@ from campaignlens.operators import audiences, cleaning, pricing
 from campaignlens.operators.quality import ValidationFailed
 from campaignlens.operators.sequence import sequence_numbers
 from campaignlens.plans import analysis, cleaning as cleaning_jobs, quality, reporting, streams
-from campaignlens.plans.upserts import TransactionStore
+from campaignlens.streaming import exports
 from campaignlens.schemas import CAMPAIGNS, CONVERSION_ORDERS, CUSTOMERS
 from campaignlens.sources.tables import SchemaMismatch, read_table
 
@@ -159,15 +159,14 @@ def test_conversion_propensity_quality(spark, data_dir):
 
 def test_upsert_batches_in_any_order(spark, data_dir, out_dir):
     tx = read_table(spark, f"{data_dir}/odd", "campaign_transactions")
-    one = TransactionStore(spark, f"{out_dir}/one")
-    one.merge(tx)
+    exports.merge_exports(tx, f"{out_dir}/one", 0)
     days = [r[0] for r in tx.select(F.to_date("exported_at").alias("d")).distinct().orderBy(F.desc("d")).collect()]
-    many = TransactionStore(spark, f"{out_dir}/many", buckets=8)
     step = max(1, len(days) // 4)
-    for i in range(0, len(days), step):          # newest exports first, in four batches
-        many.merge(tx.where(F.to_date("exported_at").isin(days[i:i + step])))
-    many.merge(tx.where(F.to_date("exported_at") == days[0]))   # a re-sent batch changes nothing
-    a, b = one.current(), many.current()
+    batches = [days[i:i + step] for i in range(0, len(days), step)]   # newest exports first
+    for n, batch in enumerate([*batches, days[:1]]):                  # rows sent again change nothing
+        exports.merge_exports(tx.where(F.to_date("exported_at").isin(batch)), f"{out_dir}/many", n)
+    exports.merge_exports(tx.where(F.to_date("exported_at").isin(batches[1])), f"{out_dir}/many", 1)  # run again
+    a, b = (cleaning.current_versions(exports.merged_exports(spark, f"{out_dir}/{name}"))[0] for name in ("one", "many"))
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
     ids = a.groupBy("transaction_id").count().where("count > 1").count()
     assert ids == 0
