@@ -15,6 +15,7 @@ from campaignlens.functions.dates import iso_date, strip_text
 from campaignlens.functions.money import money_mean, money_sum
 from campaignlens.functions.ratios import safe_ratio
 from campaignlens.operators.lookups import attach_attributes
+from campaignlens.session import materialize
 
 
 def _money0(c: str):
@@ -87,6 +88,30 @@ def audience_overlap(events: DataFrame) -> DataFrame:
                    F.col("audience_a") + F.col("audience_b") - F.col("shared_customers")).alias("jaccard"))
 
 
+def audience_overlap_by_segment(events: DataFrame, customers: DataFrame) -> DataFrame:
+    """Shared recipients of every pair of campaigns, by the recipients' own segment (NULL is one of them).
+
+    Each recipient's campaigns are gathered once, at most the whole plan, and every
+    pair is read off that list.
+    """
+    reached = (events.where("customer_id is not null and campaign_id is not null").groupBy("customer_id")
+               .agg(F.array_sort(F.collect_set("campaign_id")).alias("campaigns")))
+    known = materialize(attach_attributes(reached, customers, "customer_id", ["customer_segment"]), "recipients")
+    sizes = known.select("customer_segment", F.explode("campaigns").alias("campaign_id")).groupBy(
+        "campaign_id", "customer_segment").agg(F.count("*").alias("audience"))
+    later = F.slice("campaigns", F.col("at") + 2, F.size("campaigns"))
+    pairs = (known.select("customer_segment", "campaigns", F.posexplode("campaigns").alias("at", "campaign_a"))
+             .select("campaign_a", "customer_segment", F.explode(later).alias("campaign_b"))
+             .groupBy("campaign_a", "campaign_b", "customer_segment").agg(F.count("*").alias("shared_customers")))
+    for side in ("a", "b"):
+        own = sizes.select(F.col("campaign_id").alias(f"campaign_{side}"), F.col("customer_segment").alias("segment"),
+                           F.col("audience").alias(f"audience_{side}"))
+        pairs = pairs.join(own, (pairs[f"campaign_{side}"] == own[f"campaign_{side}"])
+                           & pairs["customer_segment"].eqNullSafe(own["segment"])).drop(own[f"campaign_{side}"], "segment")
+    return pairs.select("campaign_a", "campaign_b", "customer_segment", "shared_customers", "audience_a", "audience_b",
+                        safe_ratio("shared_customers", F.expr("audience_a + audience_b - shared_customers")).alias("jaccard"))
+
+
 def cohort_retention(transactions: DataFrame) -> DataFrame:
     """Monthly first-purchase cohorts and how many members bought in each later month."""
     dated = (transactions.where(F.col("customer_id").isNotNull())

@@ -98,10 +98,11 @@ def transaction_reasons(transactions: DataFrame, campaigns: DataFrame,
 
     Checks in order: bad_date, bad_status, missing_amount, unknown_campaign,
     unknown_customer.  The id checks are left joins against the
-    distinct parent ids, so repeated parent rows never multiply rows.
+    distinct parent ids, so repeated parent rows never multiply rows.  The ids are
+    written first, which lets Spark split a buyer with very many rows.
     """
-    camp_ids = campaigns.select(F.col("campaign_id").alias("_camp")).where(F.col("_camp").isNotNull()).distinct()
-    cust_ids = customers.select(F.col("customer_id").alias("_cust")).where(F.col("_cust").isNotNull()).distinct()
+    camp_ids = stage(campaigns.select(F.col("campaign_id").alias("_camp")).where("_camp is not null").distinct(), "ids")
+    cust_ids = stage(customers.select(F.col("customer_id").alias("_cust")).where("_cust is not null").distinct(), "ids")
     joined = (transactions
               .join(camp_ids, transactions["campaign_id"] == camp_ids["_camp"], "left")
               .join(cust_ids, F.col("customer_id") == cust_ids["_cust"], "left"))

@@ -92,6 +92,18 @@ def revenue_ranking(perf: DataFrame) -> DataFrame:
         "campaign_id", "campaign_name", "net_revenue")
 
 
+def sliced_campaigns(perf: DataFrame) -> DataFrame:
+    """The dashboard's campaign table: rank by revenue, results against both targets, and funnel counts."""
+    return perf.select(
+        F.rank().over(Window.orderBy(F.desc("net_revenue"))).cast("int").alias("rank"),
+        "campaign_id", "campaign_name", "channel", "target_segment", "net_revenue", "roas", "roas_target",
+        F.expr("roas - roas_target").alias("roas_variance"), F.expr("roas >= roas_target").alias("roas_met"),
+        "conversion_rate", "conversion_target",
+        F.expr("conversion_rate - conversion_target").alias("conversion_variance"),
+        F.expr("conversion_rate >= conversion_target").alias("conversion_met"),
+        "customers_sent", "customers_opened", "customers_clicked", "customers_converted")
+
+
 def top_by_metric(perf: DataFrame, metric: str, k: int, columns: Sequence[str]) -> DataFrame:
     """Rows whose competition rank by ``metric`` (descending) is at most k.
 

@@ -37,6 +37,11 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.audience_overlap(read_table(spark, data_dir, "campaign_events"))
 
 
+def audience_overlap_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared recipients of every pair of campaigns by the recipients' own segment."""
+    return A.audience_overlap_by_segment(*_t(spark, data_dir, "campaign_events", "customers"))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly first-purchase cohorts and their repeat buyers per later month."""
     return A.cohort_retention(read_table(spark, data_dir, "campaign_transactions"))

@@ -109,6 +109,21 @@ def slice_report(spark: SparkSession, data_dir: str,
     return reports.kpi_cards(kept, t["campaign_transactions"])
 
 
+def sliced_dashboard(spark: SparkSession, data_dir: str, channels: tuple[str, ...] = ("Email", "SMS"),
+                     segments: tuple[str, ...] = ("Active", "High Value"), output_dir: str | None = None) -> DataFrame:
+    """The whole dashboard page for the chosen channels and target segments.
+
+    Returns the campaign table; writes the slice's KPI cards to ``kpi_cards`` and its
+    funnel to ``funnel`` under ``output_dir``.
+    """
+    out = output_dir or work_dir(spark, "sliced_dashboard", fresh=True)
+    write_parquet(reports.slice_rows(_performance(spark, data_dir), channels=channels, segments=segments), f"{out}/campaigns")
+    kept = spark.read.parquet(f"{out}/campaigns")
+    write_parquet(reports.kpi_cards(kept, read_table(spark, data_dir, "campaign_transactions")), f"{out}/kpi_cards")
+    write_parquet(reports.funnel_progression(kept), f"{out}/funnel")
+    return reports.sliced_campaigns(kept)
+
+
 def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All campaigns ranked by net revenue, highest first."""
     return reports.revenue_ranking(_performance(spark, data_dir))
