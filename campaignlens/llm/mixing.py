@@ -10,6 +10,7 @@ formula of its own posteriors, so no step needs documents to meet.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,6 +24,9 @@ from campaignlens.llm.sampling import label_sample
 from campaignlens.llm.text import split_words, unused_names
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class Domains:
     """A fitted classifier and the names of its domains, in the order of the posteriors."""
@@ -31,17 +35,16 @@ class Domains:
     names: list[str]
 
 
-def fit_domains(documents: DataFrame, labelled: DataFrame, docs_per_domain: int = 500, max_docs: int = 10_000,
-                max_chars: int = 5_000) -> Domains | None:
-    """Learn from a labelled table (``doc_id``, ``domain``) and the documents' texts.
+def fit_domains(documents: DataFrame, labelled: DataFrame, docs_per_domain: int = 500,
+                max_docs: int = 10_000) -> Domains | None:
+    """Learn from a labelled table (``doc_id``, ``domain``) and the documents' whole texts.
 
-    The sample is bounded: ``docs_per_domain`` documents of each domain,
-    ``max_docs`` in all, ``max_chars`` characters of each.  None if fewer than
-    two domains have texts.
+    The sample is bounded: ``docs_per_domain`` documents of each domain and
+    ``max_docs`` in all.  None if fewer than two domains have texts.
     """
     chosen = label_sample(labelled.withColumnRenamed("domain", "label"), docs_per_domain, max_docs)
     names = labelled.select("doc_id", "domain").dropDuplicates(["doc_id"]).join(F.broadcast(chosen), "doc_id")
-    rows = documents.select("doc_id", F.substring("text", 1, max_chars).alias("text")).join(
+    rows = documents.select("doc_id", "text").join(
         F.broadcast(names), "doc_id").where("text is not null").select(
             "domain", split_words(F.col("text")).alias("words"))
     if rows.select("domain").distinct().limit(2).count() < 2:
@@ -86,6 +89,8 @@ def fit_rates(measured: DataFrame, names: list[str], weights: dict[str, float],
     Misses are measured relative to what a domain has, which bounds the
     gradient's slope by 1, so full steps converge.  ``weights`` are normalised;
     domains without one get 0.  ``total_words`` defaults to the words there are.
+    Targets can be out of reach, such as a domain that no document belongs to; the
+    rates then come as close as ``max_steps`` allow, and a warning names the misses.
     """
     have = words_by_domain(measured, len(names), F.lit(1.0))
     total_words = sum(have) if total_words is None else total_words
@@ -99,6 +104,11 @@ def fit_rates(measured: DataFrame, names: list[str], weights: dict[str, float],
             break
         steps.append(miss)
         reached = words_by_domain(measured, len(names), rate(F.col("posterior"), steps, least))
+    missed = {name: (round(r), round(w)) for name, r, w, h in zip(names, reached, wanted, have)
+              if abs(r - w) > tolerance * h}
+    missed |= {name: (0, w) for name, w in weights.items() if w and name not in names}
+    if missed:
+        LOG.warning("mixing targets not reached, as (expected, wanted): %s", missed)
     return steps
 
 

@@ -19,6 +19,7 @@ from campaignlens.llm import mixing
 from campaignlens.llm import page_text
 from campaignlens.llm import quality_rules as quality
 from campaignlens.llm import shingle_join, vector_join, whitening
+from campaignlens.llm.text import split_words
 from campaignlens.session import materialize
 
 
@@ -95,9 +96,15 @@ def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domain posteriors and rate of every document, so that expected words match the target mix."""
+    """Domain posteriors and rate of every document, so that expected words match the target mix.
+
+    With fewer than two labelled domains there is nothing to mix: every rate is 1.
+    """
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     domains = mixing.fit_domains(documents, labelled_domains(spark, data_dir))
+    if domains is None:
+        return documents.select("doc_id", F.size(split_words(F.col("text"))).cast("long").alias("n_words"),
+                                F.lit(1.0).alias("rate"))
     measured = materialize(mixing.domain_posteriors(documents, domains).drop("text"), "posteriors")
     steps = mixing.fit_rates(measured, domains.names, MIX)
     return measured.select("doc_id", "n_words", *[F.get("posterior", F.lit(i)).alias(f"share_{name}")
