@@ -11,8 +11,15 @@ saves, by counts over the whole corpus.
 
 Exact copies are joined first and go on as one text.  A group of texts that
 share a key is not expanded into pairs: one of them, the hub, is compared with
-the rest, and groups that fall into one component are finished.  Only what
-stays apart after some rounds is compared pair by pair, so no link is lost.
+the rest and leaves the group, and groups that fall into one component are
+finished.  The hub is the text that shares most keys with others: of many edited
+copies of a text that is the one with the fewest edits, to which most others
+link.  Only what stays apart after some rounds is compared pair by pair, so no
+link is lost.
+
+Pairs are compared in two steps.  A sketch of a few bits per shingle bounds from
+below in how many shingles two sets differ, which rules out nearly all pairs met
+by chance.  Whole sets are made and moved only for texts in the pairs left.
 """
 
 from __future__ import annotations
@@ -23,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.llm.components import connected_components
@@ -34,6 +41,7 @@ from campaignlens.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUCKETS = 2**18
+LIST_BITS = 2**25
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SALT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -144,58 +152,100 @@ def digest(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """The sets of rows (``node``, ``text``) whose set has the digest ``node``.
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Bits that say whether an odd number of shingles falls on them; two to four bits for each shingle.
 
-    ``shingles`` is the whole set, ``part`` the quarter of it that ends in two zero bits.
+    Every shingle in which two sets differ flips one bit, so sketches of one length
+    differ in no more bits than their sets in shingles.
     """
+    bits = max(64, 1 << int(2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound on the number of shingles that only one of two sets holds, from their sketches."""
+    x, y = sorted((np.frombuffer(s, dtype=np.uint8) for s in (a, b)), key=len)
+    while len(y) > len(x):  # the sketch that half as many bits would have given
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def listed(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size over hashes of ``first``: true for all ids in it, and for few others."""
+    slot = slot_of("first") + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    bitmap = np.zeros(LIST_BITS // 8, dtype=np.uint8)
+    for part in parts:
+        start = (part["bucket"] - 1) * len(part["bits"])
+        bitmap[start:start + len(part["bits"])] = np.frombuffer(part["bits"], dtype=np.uint8)
+    return bitmap
+
+
+def slot_of(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(LIST_BITS))
+
+
+def shingle_sets(documents: DataFrame, width: int, bitmap: np.ndarray) -> DataFrame:
+    """``node`` (the digest) and ``shingles`` of the documents that ``bitmap`` lists, read off in place."""
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        made = ((node.as_py(), shingle_set(text.as_py(), width)) for node, text in zip(*batch.columns))
-        sets = {node: shingles.view(np.int64) for node, shingles in made if digest(shingles) == node}
-        columns = [list(sets.values()), [s[s & 3 == 0] for s in sets.values()]]
+        slots = batch.column(1).to_numpy()
+        chosen = np.flatnonzero(bitmap[slots // 8] >> (slots % 8).astype(np.uint8) & 1)
+        sets = [shingle_set(batch.column(0)[int(i)].as_py(), width) for i in chosen]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sets), pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in columns)],
-            ["node", "shingles", "part"])
+            [pa.array(list(map(digest, sets)), pa.int64()), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
+            ["node", "shingles"])
 
-    return per_task(texts.select("node", "text"), "node long, shingles array<long>, part array<long>", make)
+    return per_task(documents.where("node is not null").select("text", slot_of("node").alias("slot")),
+                    "node long, shingles array<long>", make)
 
 
 def filed_sets(documents: DataFrame, width: int, percent: int, loads: np.ndarray, light: int) -> DataFrame:
-    """Per document its set size, a 64-bit digest of the set (``text_id``) and its keys."""
+    """Per document its set size, a 64-bit digest of the set (``text_id``), its sketch and its keys."""
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
         keys = [set_keys(s, loads, percent, light).view(np.int64) for s in sets]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(list(map(digest, sets)), pa.int64()),
-             pa.array(keys, pa.list_(pa.int64()))], ["node", "n", "text_id", "keys"])
+             pa.array(list(map(parity_sketch, sets)), pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+            ["node", "n", "text_id", "sketch", "keys"])
 
-    return per_task(documents.select("node", "text"), "node long, n long, text_id long, keys array<long>", make)
+    return per_task(documents.select("node", "text"),
+                    "node long, n long, text_id long, sketch binary, keys array<long>", make)
 
 
-def with_sets(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """The pairs with ``column`` of both sets, as ``sa`` and ``sb``."""
+def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """The pairs with ``column`` of both nodes, as ``sa`` and ``sb``."""
     for end, name in (("a", "sa"), ("b", "sb")):
-        used = pairs.select(F.col(end).alias("node")).distinct()
-        pairs = pairs.join(sets.select("node", column).join(used, "node", "left_semi").toDF(end, name), end)
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col(column).alias(name)), end)
     return pairs
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``, sizes ``na``, ``nb``) whose sets are similar enough.
+def likely_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``, sizes ``na``, ``nb``) whose sketches do not rule out that they are similar.
 
-    Similar sets differ in at most (100 - percent) / (100 + percent) of their
-    sizes' sum.  Most chance meetings break that limit in a quarter of the
-    shingles already, so whole sets are moved only for the few pairs left.
+    Similar sets differ in at most (100 - percent) / (100 + percent) of their sizes' sum.
     """
-    differing = F.size("sa") + F.size("sb") - 2 * F.size(F.array_intersect("sa", "sb"))
-    likely = staged(with_sets(pairs, sets, "part").where(
-        (100 + percent) * differing <= (100 - percent) * (F.col("na") + F.col("nb"))).select("a", "b"), "likely-pairs")
+    def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        a, b, size, sa, sb = (batch.column(c) for c in ("a", "b", "size", "sa", "sb"))
+        near = [(100 + percent) * least_difference(x.as_py(), y.as_py()) <= (100 - percent) * n.as_py()
+                for x, y, n in zip(sa, sb, size)]
+        yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    sketched = with_both(pairs, texts, "sketch").selectExpr("a", "b", "na + nb as size", "sa", "sb")
+    return per_task(sketched, "a long, b long", make)
+
+
+def similar_pairs(pairs: DataFrame, documents: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs whose whole sets are similar enough."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = materialize(shingle_sets(documents, width, listed(texts.join(nodes, "node", "left_semi"))), "sets")
     shared = F.size(F.array_intersect("sa", "sb"))
-    return with_sets(likely, sets, "shingles").withColumn("shared", shared).where(
+    return with_both(pairs, sets, "shingles").withColumn("shared", shared).where(
         100 * F.col("shared") >= percent * (F.size("sa") + F.size("sb") - F.col("shared"))).select("a", "b").distinct()
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub_rounds: int = 2) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub_rounds: int = 4) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document (``doc_id`` integer, ``text``).
 
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Texts
@@ -209,8 +259,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub
     light = light_limit(loads, percent)
     filed = materialize(filed_sets(rows, width, percent, loads, light), "shingle-keys")
     # Texts with equal sets share an id, so copies never meet as different texts.
-    texts = materialize(filed.where("node is not null and n > 0").groupBy("text_id").agg(
-        F.min("node").alias("first")), "texts")
+    texts = materialize(filed.where("node is not null and n > 0").groupBy(F.col("text_id").alias("node")).agg(
+        F.min("node").alias("first"), F.first("sketch").alias("sketch")), "texts")
     on_key = Window.partitionBy("key")
     shared = staged(
         # Of equal texts one is filed, so that a large group of copies does not gather under its keys.
@@ -225,44 +275,47 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, hub
     shared = materialize(
         shared.withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
         .where(f"100 * less >= {percent} * n or 100 * n >= {percent} * more").select("key", "node", "n", "rest"), "like-sized")
-    wanted = materialize(shared.select("node").distinct(), "candidates")
-    chosen = materialize(wanted.join(texts.withColumnRenamed("text_id", "node"), "node"), "chosen")
-    tagged = rows.withColumnRenamed("node", "first").join(chosen, "first").select("node", "text")
-    sets = staged(shingle_sets(tagged, width), "sets")
+    wanted = materialize(shared.groupBy("node").agg(F.count("*").alias("keys")), "candidates")
+    sketched = materialize(texts.join(wanted, "node", "left_semi"), "sketches")
 
-    found, tested = [], None
-    labels = wanted.select("node", F.col("node").alias("component"))
+    links, tested = None, None
+    labels = wanted.withColumn("component", F.col("node"))
     for turn in range(hub_rounds + 1):
         labelled = materialize(shared.join(labels, "node"), "labelled")
-        spread = materialize(labelled.groupBy("key").agg(
+        hubs = labelled.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component", "n", "rest")).alias("hub")).where("low != high"),
-            "open-keys")
-        if spread.isEmpty():
+            F.max(F.struct("keys", "node", "component", "n", "rest")).alias("hub")).where("low != high").select(
+            "key", F.col("hub.node").alias("other"), F.col("hub.component").alias("theirs"), F.col("hub.n").alias("m"),
+            F.col("hub.rest").alias("left"))
+        met = materialize(labelled.join(hubs, "key").where("node != other"), "met")
+        if met.isEmpty():
             break
-        if turn < hub_rounds:
-            other = spread.select("key", F.col("hub.node").alias("other"), F.col("hub.component").alias("theirs"),
-                                  F.col("hub.n").alias("m"), F.col("hub.rest").alias("left"))
-        else:
-            other = labelled.join(spread.select("key"), "key", "left_semi").select(
-                "key", F.col("node").alias("other"), F.col("component").alias("theirs"), F.col("n").alias("m"),
-                F.col("rest").alias("left"))
-        pairs = (labelled.join(other, "key").where("component != theirs")
+        # A hub has met its whole group and leaves it.
+        shared = met.select("key", "node", "n", "rest")
+        if turn == hub_rounds:
+            # Texts outside the hub's component meet all others, so those inside never meet each other.
+            every = labelled.select("key", F.col("node").alias("other"), F.col("component").alias("theirs"),
+                                    F.col("n").alias("m"), F.col("rest").alias("left"))
+            met = met.where("component != theirs").drop("other", "theirs", "m", "left").join(every, "key")
+        pairs = (met.where("component != theirs")
                  .where(f"{100 + percent} * least(rest, left) >= {percent} * (n + m)")
                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"),
                          F.least("n", "m").alias("na"), F.greatest("n", "m").alias("nb")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        found.append(staged(similar_pairs(pairs, sets, percent), "links"))
-        joined = found[0]
-        for more in found[1:]:
-            joined = joined.union(more)
-        grouped = materialize(connected_components(joined), "components")
-        labels = wanted.join(grouped, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    joined = texts.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
-        "component", F.coalesce("component", "text_id"))
+        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
+        likely = materialize(likely_pairs(pairs, sketched, percent), "likely-pairs")
+        if likely.isEmpty():
+            continue
+        found = staged(similar_pairs(likely, rows, sketched, width, percent), "links")
+        if found.isEmpty():
+            continue
+        links = found if links is None else links.union(found)
+        grouped = materialize(connected_components(links), "components")
+        labels = wanted.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = texts.select("node", "first").join(labels.select("node", "component"), "node", "left").select(
+        F.col("node").alias("text_id"), "first", F.coalesce("component", "node").alias("component"))
     smallest = materialize(joined.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
     known = materialize(joined.join(smallest, "component").select("text_id", "component_id"), "text-components")
     return (filed.select("node", "n", F.when(F.col("n") > 0, F.col("text_id")).alias("text_id"))
