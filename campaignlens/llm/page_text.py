@@ -3,16 +3,18 @@
 Pages of one host share a template.  Every page scores its containers by the
 plain text directly below them and votes for the path of the best one, written
 as tags and classes with digits generalised.  Spark adds up the votes per host,
-and every page is then read again with its host's winning path.  A page that
-lacks the path falls back to its own best container, so a host with several
-templates loses nothing.
+and every page is then read again with its host's winning path, widened by the
+heading, lead or last paragraphs that stand around it.  A page that lacks the
+path falls back to its own best container, so a host with several templates
+loses nothing.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -50,6 +52,8 @@ CLOSES_PARAGRAPH = set("address article aside blockquote details div dl fieldset
 #: A new item ends an open one of the same list or table.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements whose text belongs to the article rather than to the page around it.
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd".split())
 SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body"}
 
 
@@ -59,14 +63,18 @@ def aside_names(names: str) -> list[str]:
 
 
 class Page(HTMLParser):
-    """The text blocks of a page, each with the containers around it."""
+    """The text blocks of a page, each with the containers around it, read in time linear in the page."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool, int]] = []
-        self.paths: list[str] = [""]
-        self.parents: list[int] = [0]
-        self.blocks: list[tuple[int, str, int]] = []
+        #: Where in ``open`` the elements of each tag stand, those that are no inline elements, and those of SCOPES.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.block_places: list[int] = []
+        self.scope_places: list[int] = []
+        #: Of every container its tag with classes, the container around it, its depth and whether it is (in) an article.
+        self.labels, self.parents, self.depths, self.in_article = [""], [0], [0], [False]
+        self.blocks: list[tuple[int, str, int, bool]] = []
         #: Asides by name: the one around each, and the share of the page's plain text that clears it.
         self.named: list[tuple[int, float]] = [(0, 0.0)]
         self.named_of: list[int] = []
@@ -85,10 +93,9 @@ class Page(HTMLParser):
         plain = [0.0] * len(self.named)
         if len(plain) == 1:
             return
-        in_article = [bool(re.search(r"/(?:article|main)\b", self.paths[container])) for container, _, _ in self.blocks]
-        everywhere = not any(in_article)
-        for at, (_, text, linked), inside in zip(self.named_of, self.blocks, in_article):
-            if inside or everywhere:
+        everywhere = not any(self.in_article[container] for container, *_ in self.blocks)
+        for at, (container, text, linked, _) in zip(self.named_of, self.blocks):
+            if everywhere or self.in_article[container]:
                 plain[at] += max(0, len(text) - linked)
         for at in range(len(plain) - 1, 0, -1):
             plain[self.named[at][0]] += plain[at]
@@ -108,15 +115,32 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.container, text, self.linked))
+            prose = bool(self.block_places) and self.open[self.block_places[-1]][0] in PROSE
+            self.blocks.append((self.container, text, self.linked, prose))
             self.named_of.append(self.open[-1][3] if self.open else 0)
         self.text, self.linked = [], 0
 
     def close_tag(self, at: int) -> None:
-        if any(tag not in INLINE for tag, *_ in self.open[at:]):
+        if self.block_places and self.block_places[-1] >= at:
             self.end_block()
+        for tag, *_ in self.open[at:]:
+            self.places[tag].pop()
+        for places in (self.block_places, self.scope_places):
+            while places and places[-1] >= at:
+                places.pop()
         del self.open[at:]
 
+    def close_before(self, tag: str) -> None:
+        """Close the paragraph, item, row or cell that the new tag ends."""
+        ends = ("p",) if tag in CLOSES_PARAGRAPH else SIBLINGS.get(tag, ())
+        while ends:
+            at = max((self.places[end][-1] for end in ends if self.places[end]), default=-1)
+            if at < 0 or self.scope_places and self.scope_places[-1] > at:
+                return
+            self.close_tag(at)
+            if tag != "tr":
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag == "hr":
@@ -124,17 +148,10 @@ class Page(HTMLParser):
             elif tag == "br":
                 self.text.append(" ")
             return
-        ends = {"p"} if tag in CLOSES_PARAGRAPH else SIBLINGS.get(tag, set())
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in ends:
-                self.close_tag(at)
-                if tag not in ("tr",):
-                    break
-            elif at < len(self.open) and self.open[at][0] in SCOPES:
-                break
+        self.close_before(tag)
         given = {name: value or "" for name, value in attrs}
         names = f"{given.get('class', '')} {given.get('id', '')}"
-        inside_article = any(name in ("article", "main") for name, *_ in self.open)
+        inside_article = self.places["article"] or self.places["main"]
         aside = (self.aside or tag in ASIDE or tag == "header" and not inside_article
                  or given.get("role", "").lower() in ASIDE_ROLES or "hidden" in given)
         marks = [] if aside or tag in ("html", "body", "article", "main") else aside_names(names)
@@ -144,52 +161,90 @@ class Page(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             if tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"):
-                label = ".".join([tag, *sorted(re.sub(r"\d+", "#", given.get("class", "")).split())[:3]])
-                self.paths.append(f"{self.paths[container]}/{label}")
+                self.labels.append(".".join([tag, *sorted(re.sub(r"\d+", "#", given.get("class", "")).split())[:3]]))
                 self.parents.append(container)
-                container = len(self.paths) - 1
+                self.depths.append(self.depths[container] + 1)
+                self.in_article.append(self.in_article[container] or tag in ("article", "main"))
+                container = len(self.labels) - 1
             if marks:
                 self.named.append((named, 0.9 if any(map(COMMENTS.search, marks)) else 0.5))
                 named = len(self.named) - 1
+            self.block_places.append(len(self.open))
+        if tag in SCOPES:
+            self.scope_places.append(len(self.open))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, container, aside, named))
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+        if self.places[tag]:
+            at = self.places[tag][-1]
+            if tag not in INLINE or not self.block_places or self.block_places[-1] < at:
                 self.close_tag(at)
-                return
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                return
 
     def handle_data(self, data: str) -> None:
         if not self.aside:
             self.text.append(data)
-            if any(tag == "a" for tag, *_ in self.open):
+            if self.places["a"]:
                 self.linked += len(data)
 
+    def summed(self, values: Iterable[tuple[int, float]], passed_on: float = 1.0) -> list[float]:
+        """Per container the sum of its own values and of the share that each container inside passes on."""
+        sums = [0.0] * len(self.labels)
+        for container, value in values:
+            sums[container] += value
+        for at in range(len(sums) - 1, 0, -1):
+            sums[self.parents[at]] += passed_on * sums[at]
+        return sums
+
     def best(self) -> tuple[str, float]:
         """Path and score of the container with most plain text; text counts less the further down it lies."""
-        scores = [0.0] * len(self.paths)
-        for container, text, linked in self.blocks:
-            value, at = max(0.0, len(text) - 2.0 * linked), container
-            while True:
-                tag = self.paths[at].rsplit("/", 1)[-1].split(".")[0]
-                scores[at] += value * (1.5 if tag in ("article", "main") else 1)
-                if not at:
-                    break
-                value, at = value * 0.7, self.parents[at]
+        scores = self.summed(((at, max(0.0, len(text) - 2.0 * linked)) for at, text, linked, _ in self.blocks), 0.7)
+        for at, label in enumerate(self.labels):
+            if label.split(".")[0] in ("article", "main"):
+                scores[at] *= 1.5
         top = max(range(len(scores)), key=lambda i: (scores[i], -i))
-        return self.paths[top], scores[top]
+        path, at = [], top
+        while at:
+            path.append(self.labels[at])
+            at = self.parents[at]
+        return " ".join(reversed(path)), scores[top]
+
+    def at_path(self, path: str) -> set[int]:
+        """The containers that ``path`` leads to."""
+        steps = path.split(" ") if path else []
+        on_path = [True] + [False] * (len(self.labels) - 1)
+        for at in range(1, len(self.labels)):
+            depth = self.depths[at]
+            on_path[at] = on_path[self.parents[at]] and depth <= len(steps) and self.labels[at] == steps[depth - 1]
+        return {at for at, on in enumerate(on_path) if on and self.depths[at] == len(steps)}
+
+    def widened(self, chosen: set[int]) -> set[int]:
+        """The containers around the chosen ones that hold the rest of the article, such as its heading.
+
+        Paragraphs and headings outside count for a wider container, linked text there against it.  An article or
+        main element is whole as it is.
+        """
+        prose = self.summed((at, len(text) - linked) for at, text, linked, is_prose in self.blocks if is_prose)
+        links = self.summed((at, linked) for at, _, linked, _ in self.blocks)
+        around = chosen
+        while 0 not in around and not any(self.in_article[at] for at in around):
+            around = {self.parents[at] for at in around}
+            more, linked = (sum(of[at] for at in around) - sum(of[at] for at in chosen) for of in (prose, links))
+            if more > linked:
+                chosen = around
+        return chosen
 
     def main_text(self, path: str | None) -> str:
-        """The blocks inside the containers of ``path``, or inside the page's own best one."""
+        """The blocks of the article around the containers of ``path``, or around the page's own best one."""
+        chosen = set() if path is None else self.at_path(path)
         # Every page has a root, but only where text lies right in it can it be the template's container.
-        if path not in self.paths or not path and all(container for container, _, _ in self.blocks):
-            path = self.best()[0]
-        inside = [False] * len(self.paths)
-        for at, own in enumerate(self.paths):
-            inside[at] = own == path or inside[self.parents[at]]
-        return "\n\n".join(text for container, text, _ in self.blocks if inside[container])
+        if not chosen or not path and all(container for container, *_ in self.blocks):
+            chosen = self.at_path(self.best()[0])
+        chosen = self.widened(chosen)
+        inside = [False] * len(self.labels)
+        for at in range(len(inside)):
+            inside[at] = at in chosen or inside[self.parents[at]]
+        return "\n\n".join(text for container, text, *_ in self.blocks if inside[container])
 
 
 def mapped(frame: DataFrame, columns: list[str], schema: StructType, make) -> DataFrame:
@@ -231,8 +286,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks stand in page order with an empty line between them, and white
     space inside a block is one space.  NULL, empty and text-free pages give an
-    empty text.  Pages without a host vote together.  Repeated rows are
-    extracted alike, and an input column ``main_text`` is replaced.
+    empty text.  Pages without a host vote together.  Very long and
+    deeply nested pages are read whole, in linear time.  Repeated rows are extracted alike, and an input column ``main_text`` is replaced.
     """
     kept = [c for c in pages.columns if c.lower() not in ("html", "main_text")]
     host, path = unused_names(pages.columns, "host", "path")
