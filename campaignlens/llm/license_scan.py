@@ -1,10 +1,12 @@
 """Licence scan: which licence families do the paragraphs of a text name?
 
 The features of a paragraph are the word pairs it has in common with known
-notices, so one without any is ordinary text by construction.  A paragraph names
-a family when it covers enough of one of the family's notices and holds a pair
-that tells the family from its relatives.  Of the rest, a logistic regression
-finds the paragraphs that speak of a licence all the same; those are ``unknown``.
+notices, so one without any is ordinary text by construction.  A logistic
+regression over these pairs names the family, and one of the family's notices
+must cover enough of the paragraph to confirm it.  A paragraph that speaks of a
+licence without a sure, confirmed family is ``unknown``.  Pairs of a confirmed
+family are then set aside and the rest is judged again, so that a paragraph can
+name several.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.llm.text import let, row_key, unused_names
+from campaignlens.session import materialize
 
 PROSE, UNKNOWN = "prose", "unknown"
 #: Usual notices and openings of the full text of each family; those of UNKNOWN are general licence wording.
@@ -51,19 +54,6 @@ NOTICES = {
               "See the LICENSE file for license terms.", "Distributed under the license.", "SPDX-License-Identifier:",
               "This license applies to the software.", "Use is subject to license terms."],
 }
-#: Pairs of words of which a paragraph must hold one to name the family.
-MARKS = {
-    "agpl": ["gnu affero", "identifier agpl"], "all-rights-reserved": ["rights reserved"],
-    "apache-2.0": ["apache license", "identifier apache"],
-    "bsd": ["bsd license", "bsd 3", "bsd 2", "bsd style", "identifier bsd", "binary forms"],
-    "gpl": ["gnu general", "identifier gpl"], "isc": ["isc license", "identifier isc", "without fee"],
-    "lgpl": ["gnu lesser", "identifier lgpl"], "mit": ["mit license", "identifier mit", "granted free"],
-    "mpl": ["mozilla public", "identifier mpl"], "unlicense": ["unencumbered software", "the unlicense", "identifier unlicense"],
-    "cc-by": [f"{end} {after}" for end in ("by", "attribution") for after in ("4", "3", "2", "1", "license")],
-    "cc-by-nc": [f"{end} {after}" for end in ("nc", "noncommercial") for after in ("4", "3", "2", "1", "license")],
-    "cc-by-sa": ["by sa", "attribution sharealike"], "cc-by-nd": ["by nd", "attribution noderivatives"],
-    "cc-by-nc-sa": ["nc sa", "noncommercial sharealike"], "cc-by-nc-nd": ["nc nd", "noncommercial noderivatives"],
-}
 #: The Creative Commons licences differ in what follows "Attribution" or "BY".
 for _family, _name in {"cc-by": "Attribution", "cc-by-nc": "Attribution-NonCommercial", "cc-by-sa": "Attribution-ShareAlike",
                        "cc-by-nd": "Attribution-NoDerivatives", "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
@@ -73,17 +63,23 @@ for _family, _name in {"cc-by": "Attribution", "cc-by-nc": "Attribution-NonComme
                         f"Licensed under a Creative Commons {_name} 4.0 International License.",
                         f"Licensed under {_short} 4.0.", f"SPDX-License-Identifier: {_family}-4.0"]
 #: Pairs of these words alone say nothing about a licence.
-COMMON_WORDS = "a all and any are as by can for in into is it of or the this to under use with without you".split()
+COMMON_WORDS = "0 00 0000 a all and any are as by can for in into is it of or the this to under use with without you".split()
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """The features, the regression over them, its classes and the least probability that counts."""
+    """The features, the regression over them and its classes.
+
+    ``least`` is the lowest probability at which a paragraph counts as speaking of a licence, ``sure`` the lowest share
+    of it at which the likeliest family is believed, and ``least_cover`` the part of a notice that confirms it.
+    """
 
     features: CountVectorizerModel
     regression: LogisticRegressionModel
     classes: list[str]
     least: float
+    sure: float
+    least_cover: float
 
 
 def word_pairs(paragraph: Column) -> Column:
@@ -94,9 +90,12 @@ def word_pairs(paragraph: Column) -> Column:
 
 
 def paragraphs(text: Column) -> Column:
-    """Lower-case paragraphs of letters and digits, everything else being a space; blank lines part them."""
+    """Lower-case paragraphs of letters and digits, everything else being a space; blank lines part them.
+
+    0 stands for every digit, so that a notice fits all versions of its licence.
+    """
     return F.transform(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "), r"\n ?(?:\n ?)+"),
-                       lambda paragraph: F.translate(paragraph, "\n", " "))
+                       lambda paragraph: F.translate(paragraph, "\n123456789", " 000000000"))
 
 
 def notice_pairs(spark: SparkSession) -> list[tuple[str, list[str]]]:
@@ -106,41 +105,101 @@ def notice_pairs(spark: SparkSession) -> list[tuple[str, list[str]]]:
     return [(r["family"], [p for p in r["pairs"] if not set(p.split()) <= set(COMMON_WORDS)]) for r in rows]
 
 
-def fit_licenses(documents: DataFrame, max_docs: int = 1000) -> LicenseModel:
-    """Learn from the notices, alone and inside prose, against paragraphs of a bounded sample of documents.
+def notice_variants(notices: list[tuple[str, list[str]]]) -> list[tuple[str, list[str], float, bool]]:
+    """Every notice whole and with one pair left out: family, pairs, weight and whether it is held out.
+
+    A variant that a notice of another family covers says nothing about the family and is left out.
+    """
+    found = []
+    for family, pairs in notices:
+        others = [set(p) for name, p in notices if name not in (family, UNKNOWN)]
+        thinned = [pairs[:i] + pairs[i + 1:] for i in range(len(pairs))]
+        telling = [v for v in thinned if v and (family == UNKNOWN or not any(set(v) <= other for other in others))]
+        found += [(family, v, 200.0 / (1 + len(telling)), i % 4 == 3) for i, v in enumerate([pairs, *telling])]
+    return found
+
+
+def fit_licenses(documents: DataFrame, max_docs: int = 1000, least_cover: float = 0.6) -> LicenseModel:
+    """Learn from the notices, whole and in part, against paragraphs of a bounded sample of documents.
 
     The sample holds the ``max_docs`` texts with the smallest id hash; of its
-    paragraphs, those with a word pair that speaks of licences or rights are left out.
+    paragraphs, those with a word pair that speaks of licences or rights are
+    left out.  Parts of notices and paragraphs that the regression did not see
+    set the probabilities that count.
     """
     spark = documents.sparkSession
     notices = notice_pairs(spark)
-    vocabulary = sorted({pair for _, pairs in notices for pair in pairs} | {m for marks in MARKS.values() for m in marks})
+    vocabulary = sorted({pair for _, pairs in notices for pair in pairs})
     chosen = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     sample = documents.join(F.broadcast(chosen), "doc_id", "left_semi")
     prose = (sample.select(F.explode(paragraphs(F.col("text"))).alias("line"))
              .select(word_pairs(F.col("line")).alias("pairs"), F.xxhash64("line").alias("h"))
              .select("h", F.filter("pairs", lambda p: p.isin(vocabulary)).alias("pairs"))
              .where(~F.exists("pairs", lambda p: p.rlike("licen|rights|granted|permitted|creative commons|^cc by"))))
-    known = spark.createDataFrame([(family, pairs[skip:]) for family, pairs in notices for skip in (0, 0, 0, 1)
-                                   if len(pairs) > skip], "family string, pairs array<string>")
+    classes = [PROSE, *sorted(NOTICES)]
+    known = spark.createDataFrame([(float(classes.index(family)), *rest) for family, *rest in notice_variants(notices)],
+                                  "label double, pairs array<string>, weight double, held boolean")
     features = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features")
     features.setBinary(True)
-    classes = [PROSE, *sorted(NOTICES)]
     # Notices are rare in the sample of prose, so each counts as much as many lines.
-    rows = prose.where("h % 5 != 0").selectExpr("0.0 as label", "pairs", "1.0 as weight").union(known.select(
-        F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1, "pairs", F.lit(200.0)))
+    rows = features.transform(known.unionByName(prose.selectExpr(
+        "0.0 as label", "pairs", "1.0 as weight", "h % 5 = 0 as held")))
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, elasticNetParam=0.5, maxIter=60,
-                                    family="multinomial", probabilityCol="chance").fit(features.transform(rows))
-    held = regression.transform(features.transform(prose.where("h % 5 = 0")))
-    highest = held.select(F.max(1 - F.get(vector_to_array("chance"), F.lit(0)))).first()[0] or 0.0
-    return LicenseModel(features, regression, classes, min(0.9, max(0.5, highest)))
+                                    family="multinomial", probabilityCol="chance").fit(rows.where("not held"))
+    judged = regression.transform(rows.where("held")).select("label", "pairs", *likeliest(classes)).withColumn(
+        "notices", F.try_element_at(notice_table(notices), F.col("family")))
+    misnamed = (F.col("label") > 0) & (F.get(F.array(*map(F.lit, classes)), F.col("label").cast("int")) != F.col("family"))
+    wrong = judged.agg(F.max(F.when(F.col("label") == 0, F.col("licence"))), F.max(F.when(
+        misnamed & covers_notice("pairs", least_cover), F.col("share")))).first()
+    least, sure = (min(0.9, max(lowest, highest or 0.0)) for lowest, highest in zip((0.5, 0.4), wrong))
+    return LicenseModel(features, regression, classes, least, sure, least_cover)
+
+
+def notice_table(notices: list[tuple[str, list[str]]]) -> Column:
+    """A constant map from each family to the pairs of its notices; one table keeps plans small."""
+    by_family: dict[str, list[list[str]]] = {}
+    for family, pairs in notices:
+        by_family.setdefault(family, []).append(pairs)
+    return F.create_map(*[part for family, lists in by_family.items() if family != UNKNOWN for part in (
+        F.lit(family), F.array(*[F.array(*map(F.lit, pairs)) for pairs in lists]))])
+
+
+def covers_notice(pairs: str, least_cover: float) -> Column:
+    """Whether the column of pairs covers enough of one of ``notices``."""
+    return F.coalesce(F.exists("notices", lambda notice: F.size(F.array_intersect(pairs, notice))
+                               >= least_cover * F.size(notice)), F.lit(False))
+
+
+def likeliest(classes: list[str]) -> list[Column]:
+    """From ``chance``: ``licence``, the probability of any licence, the likeliest ``family`` and its ``share`` of that."""
+    chance = vector_to_array("chance")
+    families = F.slice(chance, 2, len(classes) - 1)
+    licence = F.aggregate(families, F.lit(0.0), lambda total, one: total + one)
+    return [licence.alias("licence"), F.coalesce(F.array_max(families) / F.nullif(licence, F.lit(0.0)), F.lit(0.0)).alias("share"),
+            F.get(F.array(*map(F.lit, classes[1:])), F.array_position(families, F.array_max(families)).cast("int") - 1).alias("family")]
+
+
+def name_families(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
+    """Judge every row of ``doc``, ``at``, ``whole`` (its word pairs) and ``pairs`` (those not set aside yet).
+
+    Adds ``family``, which is NULL for ordinary text, and takes the pairs of a confirmed family out of ``pairs``.
+    """
+    known = notice_table(notice_pairs(paragraphs.sparkSession))
+    scored = model.regression.transform(model.features.transform(paragraphs))
+    judged = scored.select("doc", "at", "whole", "pairs", *likeliest(model.classes)).where(F.col("licence") >= model.least)
+    confirmed = (F.col("share") >= model.sure) & covers_notice("whole", model.least_cover)
+    return judged.withColumn("notices", F.try_element_at(known, F.col("family"))).select(
+        "doc", "at", "whole", F.when(confirmed, F.array_except("pairs", F.flatten("notices"))).otherwise(
+            F.array().cast("array<string>")).alias("pairs"),
+        F.when(confirmed, F.col("family")).otherwise(F.lit(UNKNOWN)).alias("family"))
 
 
-def scan_licenses(documents: DataFrame, model: LicenseModel, least_cover: float = 0.6) -> DataFrame:
+def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """Add ``licenses`` (sorted families) and ``n_notices`` (paragraphs that are notices) to every row.
 
-    NULL, empty and licence-free texts get an empty list and 0.  Repeated rows
-    get the same answer, and input columns of the two names are replaced.
+    NULL, empty and licence-free texts get an empty list and 0.  Very long texts
+    are read whole.  Repeated rows get the same answer, and input columns of the
+    two names are replaced.  An empty table gives an empty result.
     """
     vocabulary = model.features.vocabulary
     kept = [c for c in documents.columns if c.lower() not in ("licenses", "n_notices")]
@@ -148,19 +207,13 @@ def scan_licenses(documents: DataFrame, model: LicenseModel, least_cover: float
     key = row_key(F.col("doc_id"), F.col("text"))
     lines = F.transform(paragraphs(F.col("text")), lambda line: F.filter(word_pairs(line), lambda p: p.isin(vocabulary)))
     suspects = documents.select(key.alias("doc"), F.posexplode(F.filter(lines, lambda p: F.size(p) > 0)).alias("at", "pairs"))
-    scored = model.regression.transform(model.features.transform(suspects.distinct()))
-    # One constant table keeps the plan small, however many notices there are.
-    known = F.array(*[F.struct(*[value.alias(name) for name, value in (
-        ("family", F.lit(family)), ("pairs", F.array(*map(F.lit, pairs))), ("marks", F.array(*map(F.lit, MARKS[family]))))])
-        for family, pairs in notice_pairs(documents.sparkSession) if family in MARKS])
-    named = F.array_distinct(F.transform(F.filter(known, lambda notice: F.arrays_overlap("pairs", notice["marks"]) & (
-        F.size(F.array_intersect("pairs", notice["pairs"])) >= least_cover * F.size(notice["pairs"]))),
-        lambda notice: notice["family"]))
-    likely = 1 - F.get(vector_to_array("chance"), F.lit(0)) >= model.least
-    found = (scored.select("doc", likely.alias("likely"), F.explode(F.array(named)).alias("named")).where("likely or size(named) > 0")
-             .withColumn("named", F.when(F.size("named") > 0, F.col("named")).otherwise(F.array(F.lit(UNKNOWN))))
-             .groupBy("doc").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("named")))).alias("found"),
-                                 F.count("*").alias("n")))
+    named = materialize(name_families(suspects.distinct().withColumn("whole", F.col("pairs")), model), "licences")
+    every = named
+    # Each turn sets the pairs of one family aside, so there are at most as many turns as a paragraph names families.
+    while not (rest := named.where("size(pairs) > 0")).isEmpty():
+        named = materialize(name_families(rest, model).where(F.col("family") != UNKNOWN), "licences")
+        every = every.union(named)
+    found = every.groupBy("doc").agg(F.array_sort(F.collect_set("family")).alias("found"), F.countDistinct("at").alias("n"))
     return documents.select(*kept, key.alias(doc)).join(found.toDF(doc, "licenses", "n_notices"), doc, "left").select(
         *kept, F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
         F.coalesce("n_notices", F.lit(0)).alias("n_notices"))
