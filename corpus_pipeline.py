@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.llm import byte_pair, line_dedup, mixing, quality_rules, queries, shingle_join
+from campaignlens.llm.text import unused_names
 from campaignlens.session import materialize
 
 
@@ -31,10 +32,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = shingle_join.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near duplicates.
+
+    Rows are told apart by id and text, so a text never goes because of another one with the same id, and of
+    repeated rows one stays.  Documents without words stay, repeated ones once.
+    """
+    (key,) = unused_names(docs.columns, "key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = materialize(shingle_join.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")), "near-groups")
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key))
+    repeated = groups.groupBy(F.col("doc_id").alias(key)).count().where("count > 1").select(key)
+    kept = keyed.join(copies, key, "left_anti")
+    return kept.join(repeated, key, "left_anti").unionByName(
+        kept.join(repeated, key, "left_semi").dropDuplicates([key])).select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
