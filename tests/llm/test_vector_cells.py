@@ -38,3 +38,16 @@ def test_repeated_rows_and_ids(spark):
     found = sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0) for r in near_vectors(rows).collect())
     assert found == [(0, 0, 0), (5, 1, 5), (5, 1, 5), (5, 1, 5), (7, 1, 5), (9, 0, 9)]
     assert near_vectors(rows.limit(0)).count() == 0
+
+
+def test_pairs_far_on_both_sides_of_a_border_link(spark):
+    draw = np.random.default_rng(9)
+    one, two = np.linalg.qr(draw.standard_normal((64, 2)))[0].T
+    crowds = [unit(side + 0.01 * draw.standard_normal((200, 64))) for side in (one, two)]
+    middle, across = (one + two) / np.sqrt(2), (one - two) / np.sqrt(2)
+    pair = [np.sqrt(1 - 0.217**2) * middle + side * across for side in (0.217, -0.217)]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.vstack([*crowds, pair]))],
+                                 "vec_id long, embedding array<double>")
+    for chunk_rows in (50, 1000):
+        found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(rows, chunk_rows=chunk_rows).collect()}
+        assert [found[i] for i in (0, 199, 200, 399, 400, 401)] == [(199, 0)] * 2 + [(199, 200)] * 2 + [(1, 400)] * 2
