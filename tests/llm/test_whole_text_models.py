@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from campaignlens.llm import mixing, queries
-from campaignlens.llm.language_id import fit_languages, identify_languages
+from campaignlens.llm.language_id import RARE, commonest, fit_languages, identify_languages
 
 TEXTS = {"en": "the house and the river of the town ", "de": "das haus und der fluss in der stadt "}
 DOCS = "doc_id long, text string, lang string"
@@ -71,3 +71,15 @@ def test_targets_out_of_reach_are_reported(spark, caplog):
         assert mixing.fit_rates(measured, ["a", "b"], {"a": 1.0}) == [] and not caplog.records
         mixing.fit_rates(measured, ["a", "b"], {"a": 0.5, "b": 0.5}, max_steps=3)
     assert "not reached" in caplog.text
+
+
+def test_every_document_teaches_its_language(spark):
+    rows = [(i, f"{chr(0x4E00 + i)} and the town", "en") for i in range(700)]
+    letters = fit_languages(spark.createDataFrame(rows, DOCS)).models.letters
+    assert (letters[0x4E00:0x4E00 + 700] > RARE).all()
+
+
+def test_large_models_lose_only_their_rarest_sequences(spark):
+    counts = spark.createDataFrame([("de", code, n) for code, n in enumerate([5, 3, 1, 1])] + [("en", 9, 1)], "lang string, code long, n long")
+    assert sorted((r["lang"], r["n"]) for r in commonest(counts, 4).collect()) == [("de", 3), ("de", 5), ("en", 1)]
+    assert commonest(counts, 8).count() == 5
