@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.money import MONEY_PLACES, money_units
+from campaignlens.operators.grouping import dealt_by
 from campaignlens.session import materialize
 
 FEATURES = ("received", "clicked", "transactions", "net_revenue")
@@ -24,10 +25,12 @@ STEPS = 16
 
 def behaviour_facts(customers: DataFrame, events: DataFrame, transactions: DataFrame) -> DataFrame:
     """Campaigns received and clicked, transactions and net revenue of every distinct customer id."""
+    events = dealt_by(events.select("customer_id", "campaign_id", "clicked"), "customer_id", "campaign_id")
     campaigns = events.groupBy("customer_id", "campaign_id").agg(F.max(F.col("clicked").cast("int")).alias("clicked"))
+    transactions = dealt_by(transactions.select("customer_id", "transaction_id", "net_amount"), "customer_id", "transaction_id")
     sales = transactions.groupBy("customer_id", "transaction_id").agg(F.sum(money_units("net_amount")).alias("cents"))
     none = F.lit(0).cast("long")
-    rows = customers.select("customer_id", F.lit(True).alias("known"), *[none.alias(c) for c in (*FEATURES[:3], "cents")])
+    rows = dealt_by(customers.select("customer_id"), "customer_id").select("customer_id", F.lit(True).alias("known"), *[none.alias(c) for c in (*FEATURES[:3], "cents")])
     rows = rows.unionByName(campaigns.select("customer_id", F.lit(1).alias("received"), "clicked"), allowMissingColumns=True)
     rows = rows.unionByName(sales.select("customer_id", F.lit(1).alias("transactions"), "cents"), allowMissingColumns=True)
     return rows.groupBy("customer_id").agg(
