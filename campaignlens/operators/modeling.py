@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from campaignlens.functions.dates import iso_date
 from campaignlens.functions.names import SEGMENTS, canonical
 from campaignlens.functions.ratios import safe_ratio
+from campaignlens.operators.grouping import dealt_by
 from campaignlens.operators.lookups import attach_attributes, consistent_attributes
 
 # --- conversion propensity -------------------------------------------------------
@@ -107,9 +108,9 @@ def multi_touch_attribution(events: DataFrame, transactions: DataFrame, campaign
     campaigns.
     """
     plan_ids = campaigns.select("campaign_id").where(F.col("campaign_id").isNotNull()).distinct()
-    reach = (events.where(F.col("customer_id").isNotNull())
-             .select("campaign_id", "customer_id").distinct()
-             .join(plan_ids, "campaign_id", "left_semi"))
+    # Dealt by buyer alone, so that counting a buyer's campaigns and sharing the revenue need no further exchange.
+    reach = (dealt_by(events.select("campaign_id", "customer_id"), "customer_id").where(F.col("customer_id").isNotNull())
+             .distinct().join(plan_ids, "campaign_id", "left_semi"))
     touches = reach.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_touches"))
     units = F.round(F.col("net_amount") * 100).cast("long")
     spend = (transactions.where(F.col("customer_id").isNotNull())
