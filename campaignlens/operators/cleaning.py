@@ -32,12 +32,15 @@ def collapse_by_key(df: DataFrame, keys: Sequence[str],
     per-key reduction is written once, so both results reuse it.
     """
     keys = list(keys)
-    agg = df.groupBy(*keys).agg(F.min(_row(df)).alias("_lo"), F.max(_row(df)).alias("_hi"),
+    # Rows of a key differ only in the other columns, so only those are compared and moved.
+    others = [c for c in df.columns if c not in keys]
+    row = _row(df, exclude=keys) if others else _row(df)
+    agg = df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"),
                                 F.count(F.lit(1)).alias("rows"))
     if materialize:
         agg = stage(agg, "collapse")
     same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    kept = agg.where(same).select("_lo.*")
+    kept = agg.where(same).select(*[F.col(f"_lo.{c}").alias(c) if c in others else F.col(c) for c in df.columns])
     conflicts = agg.where(~same).select(*keys, "rows")
     return kept, conflicts
 

@@ -142,7 +142,10 @@ def clean_report_inputs(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFra
     camp_ids = camp.select(F.col("campaign_id").alias("_camp"), F.lit(True).alias("_camp_ok"))
     flagged = (ev.join(cust_ids, ev["customer_id"] == cust_ids["_cust"], "left")
                  .join(camp_ids, F.col("campaign_id") == camp_ids["_camp"], "left"))
-    ok = F.col("_cust_ok").isNotNull() & F.col("_camp_ok").isNotNull()
+    # Written once, since the clean rows and two kinds of removed rows are read from it.
+    known = (F.col("_cust_ok").isNotNull() & F.col("_camp_ok").isNotNull()).alias("_known")
+    flagged = materialize(flagged.select(*ev.columns, known), "known-events")
+    ok = F.col("_known")
     quarantine("campaign_events", flagged.where(~ok).select(*ev.columns))
     known_ok = flagged.where(ok).select(*ev.columns)
     ev_keep, ev_conf = C.collapse_by_key(known_ok, ["campaign_id", "customer_id"], materialize=True)
