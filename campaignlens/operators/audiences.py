@@ -30,6 +30,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlens.operators.grouping import dealt_by
 from campaignlens.operators.sequence import sequence_numbers
 from campaignlens.session import materialize
 
@@ -116,12 +117,15 @@ def second_wave_audiences(customers: DataFrame, campaigns: DataFrame, events: Da
     campaigns.
     """
     plan = campaigns.select("campaign_id").where("campaign_id is not null").distinct()
-    reached = materialize(events.select("campaign_id", "customer_id").where("customer_id is not null").distinct()
+    reached = materialize(dealt_by(events.select("campaign_id", "customer_id"), "campaign_id", "customer_id")
+                          .where("customer_id is not null").distinct()
                           .join(plan, "campaign_id", "left_semi"), "recipients")
     targets, positioned, sizes = numbered_customers(customers, campaigns, seed)
     positioned = materialize(positioned, "positions")
-    taken = sequence_numbers(reached.join(targets, "campaign_id").join(positioned, ["set_id", "customer_id"])
-                             .select("campaign_id", "position"), ["campaign_id", "position"], name="_n")
+    # Written first: ordering reads its input twice, once to find the ranges, and would repeat these joins.
+    places = materialize(reached.join(targets, "campaign_id").join(positioned, ["set_id", "customer_id"])
+                         .select("campaign_id", "position"), "places")
+    taken = sequence_numbers(places, ["campaign_id", "position"], name="_n")
     starts = taken.groupBy("campaign_id").agg(F.min("_n").alias("_first"), F.count("*").alias("taken"))
     left = targets.join(sizes, "set_id").join(starts, "campaign_id", "left").select(
         "campaign_id", "set_id", (F.col("eligible") - F.coalesce("taken", F.lit(0))).alias("eligible"))
